@@ -7,11 +7,22 @@ and return lazy DataFrames; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardline.functions import draws
 from wardline.functions.rules import DEFAULT_AS_OF
-from wardline.plans import activity, checks, collections, combined, derive, revenue, views
+from wardline.plans import activity, checks, collections, combined, dashboard, derive, revenue, views
+from wardline.sources import refresh
+from wardline.sources.ingest import ingest_extract
+from wardline.sources.snapshots import work_root
 from wardline.sources.tables import load_tables
+from wardline.sources.upsert import CurrentLinesStore, merge_feed
+from wardline.streaming.collections_stream import stream_collection_lines
+from wardline.streaming.visit_stream import stream_daily_visit_counts
+from wardline.synth import generators as G
 
 
 def _revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,3 +393,116 @@ def patient_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         _receivables(spark, data_dir),
         _collection_rows(spark, data_dir, with_patient=True),
     )
+
+
+# --- keyed draws -----------------------------------------------------------------------
+
+
+def keyed_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable draw in [0, 100) per distinct bill line id (seed 42, salt 'payer')."""
+    ids = load_tables(spark, data_dir).bill_lines.select("id").distinct()
+    return ids.select("id", draws.keyed_draw(F.col("id"), "payer", 100, 42).alias("draw"))
+
+
+# --- loading, merging and refreshing -------------------------------------------------
+
+
+def ingest_hospital_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract into typed, de-duplicated tables with constraint findings."""
+    return ingest_extract(spark, data_dir, work_root(spark, "extract"))
+
+
+def bill_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the bill line change feed, batch by batch, into a current-lines table."""
+    store = CurrentLinesStore(spark, work_root(spark, "current-lines"))
+    return merge_feed(store, load_tables(spark, data_dir).bill_lines)
+
+
+def full_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Materialise the seven views as month-partitioned snapshots; returns the manifest."""
+    views_ = refresh.curated_views(load_tables(spark, data_dir), DEFAULT_AS_OF)
+    return refresh.full_refresh(spark, views_, work_root(spark, "views"))
+
+
+def incremental_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh October to December 2024 of the event views over a stored snapshot."""
+    views_ = refresh.curated_views(load_tables(spark, data_dir), DEFAULT_AS_OF)
+    root = work_root(spark, "views")
+    if not refresh.snapshot(spark, root, "revenue_lines").exists():
+        refresh.full_refresh(spark, views_, root)
+    return refresh.incremental_refresh(spark, views_, root, dt.date(2024, 10, 1), dt.date(2024, 12, 1))
+
+
+def dashboard_measures_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the view snapshots, then store every dashboard measure computed from them."""
+    t = load_tables(spark, data_dir)
+    root = work_root(spark, "dashboard")
+    refresh.full_refresh(spark, refresh.curated_views(t, DEFAULT_AS_OF), f"{root}/views")
+    measures = dashboard.dashboard_measures(spark, f"{root}/views", t.lookups, t.staff, t.beds)
+    return dashboard.refresh_measures(spark, measures, f"{root}/measures", DEFAULT_AS_OF)
+
+
+def nightly_hospital_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, merge, refresh views and measures, reconcile and publish."""
+    return dashboard.nightly_refresh(spark, data_dir, work_root(spark, "nightly"), DEFAULT_AS_OF)
+
+
+# --- streams ------------------------------------------------------------------------------
+
+
+def receipt_stream_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the receipts into the collections table; returns the stored table."""
+    t = load_tables(spark, data_dir)
+    root = work_root(spark, "receipt-stream")
+    return stream_collection_lines(
+        spark,
+        data_dir,
+        t.lookups,
+        t.cashier_funds,
+        t.staff,
+        t.statements,
+        f"{root}/collections",
+        f"{root}/checkpoint",
+        file_filter="receipts.parquet",
+    )
+
+
+def visit_stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the visits into per-day, per-department counts; returns the current counts."""
+    root = work_root(spark, "visit-stream")
+    return stream_daily_visit_counts(
+        spark, data_dir, f"{root}/counters", f"{root}/checkpoint", file_filter="visits.parquet"
+    )
+
+
+# --- synthetic tables -------------------------------------------------------------------
+
+
+def synth_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in visits for the given patients with a skewed doctor mix."""
+    t = load_tables(spark, data_dir)
+    return G.synth_visits(t.patients, t.staff)
+
+
+def synth_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in admissions on the given beds with dates agreeing with status."""
+    t = load_tables(spark, data_dir)
+    return G.synth_admissions(t.patients, t.beds)
+
+
+def synth_bill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in service lines on the given statements."""
+    t = load_tables(spark, data_dir)
+    return G.synth_bill_lines(t.statements, t.visits, t.admissions)
+
+
+def synth_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in receipts sized from what each statement's patient owes."""
+    t = load_tables(spark, data_dir)
+    return G.synth_receipts(t.statements, t.bill_lines, t.cashier_funds)
+
+
+def synth_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in past and future bookings for the given patients."""
+    t = load_tables(spark, data_dir)
+    return G.synth_appointments(t.patients, t.staff)
