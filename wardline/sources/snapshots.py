@@ -147,7 +147,7 @@ class SnapshotTable:
         ordered.write.mode("errorifexists").partitionBy(self.partition_column).parquet(target)
         schema_json = json.dumps(df.schema.jsonValue())
         # Count what was actually stored, and take each partition's folder from its files.
-        written = self.spark.read.parquet(target).select(
+        written = self.spark.read.schema(ordered.schema).parquet(target).select(
             F.col(self.partition_column).cast("string").alias("part"),
             F.col("_metadata.file_path").alias("_file"),
         )
