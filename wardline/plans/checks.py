@@ -26,25 +26,24 @@ def load_audit(tables: Mapping[str, DataFrame], status_tables: Sequence[str] = S
     """
     parts = []
     for name, df in tables.items():
+        label = F.lit(name.lower()).alias("table_name")
+        if name in status_tables:
+            # one scan per table: the row count is the sum of the status histogram
+            histogram = df.groupBy(F.col("status").cast("int").alias("status")).agg(
+                F.count(F.lit(1)).alias("row_count")
+            )
+            parts.append(histogram.select(label, F.lit("status").alias("measure"), "status", "row_count"))
+            rows = histogram.agg(F.sum("row_count").cast("bigint").alias("row_count"))
+        else:
+            rows = df.agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name.lower()).alias("table_name"),
+            rows.select(
+                label,
                 F.lit("rows").alias("measure"),
                 F.lit(None).cast("int").alias("status"),
-                "row_count",
+                F.coalesce(F.col("row_count"), F.lit(0).cast("bigint")).alias("row_count"),
             )
         )
-        if name in status_tables:
-            parts.append(
-                df.groupBy(F.col("status").cast("int").alias("status"))
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .select(
-                    F.lit(name.lower()).alias("table_name"),
-                    F.lit("status").alias("measure"),
-                    "status",
-                    "row_count",
-                )
-            )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -129,15 +129,17 @@ def top_doctors_by_revenue(revenue_lines: DataFrame, staff: DataFrame, k: int =
     """The ``k`` doctors with the most issued net revenue and their share of all revenue.
 
     The top-k is a distributed ``TakeOrderedAndProject`` over doctor-grain sums;
-    the all-revenue total is a scalar subquery, not a join.
+    the all-revenue total is a scalar subquery over the same sums, not a join,
+    and the aggregation's shuffle is shared by both.
     """
-    per_doctor = (
-        revenue_lines.where(F.col("staff_id").isNotNull())
-        .groupBy("staff_id")
-        .agg(F.sum("net_amount").alias("net"))
+    per_staff = revenue_lines.groupBy("staff_id").agg(F.sum("net_amount").alias("net"))
+    # the all-revenue total (NULL staff included) is summed from the same doctor-grain rows
+    total = per_staff.agg(F.sum("net")).scalar()
+    top = (
+        per_staff.where(F.col("staff_id").isNotNull())
+        .orderBy(F.col("net").desc(), F.col("staff_id").asc())
+        .limit(k)
     )
-    total = revenue_lines.agg(F.sum("net_amount")).scalar()
-    top = per_doctor.orderBy(F.col("net").desc(), F.col("staff_id").asc()).limit(k)
     order = Window.orderBy(F.col("net").desc(), F.col("staff_id").asc())
     ranked = top.withColumn("rank", F.row_number().over(order).cast("int")).withColumn(
         "cumulative_net", F.sum("net").over(order.rowsBetween(Window.unboundedPreceding, 0))
