@@ -30,6 +30,12 @@ def _revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.revenue_lines(t.bill_lines, t.statements, t.visits, t.admissions)
 
 
+def _issued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue lines without revenue type, for measures that never read it."""
+    t = load_tables(spark, data_dir)
+    return views.issued_lines(t.bill_lines, t.statements)
+
+
 def _admission_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.admission_facts(load_tables(spark, data_dir).admissions, DEFAULT_AS_OF)
 
@@ -114,40 +120,40 @@ def revenue_mix_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross, net and discount totals per department with its title."""
     t = load_tables(spark, data_dir)
-    return revenue.revenue_by_department(_revenue_lines(spark, data_dir), t.lookups)
+    return revenue.revenue_by_department(_issued_lines(spark, data_dir), t.lookups)
 
 
 def revenue_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross, net and discount totals per doctor with the doctor's name."""
     t = load_tables(spark, data_dir)
-    return revenue.revenue_by_doctor(_revenue_lines(spark, data_dir), t.staff)
+    return revenue.revenue_by_doctor(_issued_lines(spark, data_dir), t.staff)
 
 
 def revenue_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued revenue per payer, patient-paid lines as their own group."""
     t = load_tables(spark, data_dir)
-    return revenue.revenue_by_payer(_revenue_lines(spark, data_dir), t.lookups)
+    return revenue.revenue_by_payer(_issued_lines(spark, data_dir), t.lookups)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly issued revenue by inpatient or outpatient."""
-    return revenue.revenue_by_month(_revenue_lines(spark, data_dir))
+    return revenue.revenue_by_month(_issued_lines(spark, data_dir))
 
 
 def revenue_yoy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net revenue against the same month a year earlier."""
-    return revenue.revenue_yoy_monthly(_revenue_lines(spark, data_dir))
+    return revenue.revenue_yoy_monthly(_issued_lines(spark, data_dir))
 
 
 def revenue_yoy_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly net revenue per department against the previous year."""
-    return revenue.revenue_yoy_yearly(_revenue_lines(spark, data_dir))
+    return revenue.revenue_yoy_yearly(_issued_lines(spark, data_dir))
 
 
 def top_doctors_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten doctors with the most issued net revenue and their shares."""
     t = load_tables(spark, data_dir)
-    return revenue.top_doctors_by_revenue(_revenue_lines(spark, data_dir), t.staff)
+    return revenue.top_doctors_by_revenue(_issued_lines(spark, data_dir), t.staff)
 
 
 def payer_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,16 +186,16 @@ def daily_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_balance_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient, owed minus net collected with a due/settled/overpaid flag."""
+    t = load_tables(spark, data_dir)
     return collections.collection_balance_by_patient(
-        _receivables(spark, data_dir), _collection_rows(spark, data_dir, with_patient=True)
+        _receivables(spark, data_dir), views.receipt_amounts(t.receipts, t.statements)
     )
 
 
 def collection_balance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, owed against net collected with the balance flag."""
-    return collections.collection_balance_by_month(
-        _receivables(spark, data_dir), _collection_rows(spark, data_dir, with_patient=False)
-    )
+    t = load_tables(spark, data_dir)
+    return collections.collection_balance_by_month(_receivables(spark, data_dir), views.receipt_amounts(t.receipts))
 
 
 def collection_lines_top1_cashier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,13 +378,13 @@ def doctor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit volume, issued revenue and appointment completion per doctor."""
     t = load_tables(spark, data_dir)
     rates = activity.appointment_rates_by_doctor(_appointment_facts(spark, data_dir), t.staff)
-    return combined.doctor_scorecard(_visit_rows(spark, data_dir), _revenue_lines(spark, data_dir), rates, t.staff)
+    return combined.doctor_scorecard(_visit_rows(spark, data_dir), _issued_lines(spark, data_dir), rates, t.staff)
 
 
 def department_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, admissions and issued revenue per department and month."""
     return combined.department_monthly_kpis(
-        _visit_rows(spark, data_dir), _admission_facts(spark, data_dir), _revenue_lines(spark, data_dir)
+        _visit_rows(spark, data_dir), _admission_facts(spark, data_dir), _issued_lines(spark, data_dir)
     )
 
 
@@ -389,9 +395,8 @@ def patient_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         t.patients,
         t.visits,
         t.admissions,
-        _revenue_lines(spark, data_dir),
-        _receivables(spark, data_dir),
-        _collection_rows(spark, data_dir, with_patient=True),
+        views.patient_line_amounts(t.bill_lines, t.statements),
+        views.receipt_amounts(t.receipts, t.statements),
     )
 
 

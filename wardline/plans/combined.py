@@ -98,13 +98,13 @@ def patient_account_summary(
     patients: DataFrame,
     visits: DataFrame,
     admissions: DataFrame,
-    revenue_lines: DataFrame,
-    receivables: DataFrame,
+    line_amounts: DataFrame,
     collections: DataFrame,
 ) -> DataFrame:
     """Per registered patient: encounters, issued billing, amount owed, collected and balance.
 
-    Every source is summed per patient first, so the walk-in placeholder's
+    ``line_amounts`` holds ``billed_net`` and ``to_collect`` per patient (see
+    ``views.patient_line_amounts``). Every source is summed per patient first, so the walk-in placeholder's
     many rows are combined on the map side; the final join is patient to
     patient-grain rows on a unique key.
     """
@@ -112,8 +112,7 @@ def patient_account_summary(
     parts = [
         visits.groupBy("patient_id").agg(F.count(F.lit(1)).alias("visits")),
         admissions.groupBy("patient_id").agg(F.count(F.lit(1)).alias("admissions")),
-        revenue_lines.groupBy("patient_id").agg(F.sum("net_amount").alias("billed_net")),
-        receivables.groupBy("patient_id").agg(F.sum("total_to_collect").alias("to_collect")),
+        line_amounts,
         collections.groupBy("patient_id").agg(
             F.sum(F.when(F.col("payment_code") == R.PAYMENT, F.col("amount"))).alias("payments"),
             F.sum(F.when(F.col("payment_code") == R.DOWN_PAYMENT, F.col("amount"))).alias("down_payments"),

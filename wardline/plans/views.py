@@ -21,17 +21,16 @@ from wardline.operators.current import current_bill_lines, distinct_by_key
 from wardline.operators.joins import attach_encounter, attach_title
 
 
-def revenue_lines(
+def issued_lines(
     bill_lines: DataFrame,
     statements: DataFrame,
-    visits: DataFrame,
-    admissions: DataFrame,
     lines_are_current: bool = False,
 ) -> DataFrame:
-    """Billable current lines on issued statements, classified Credit, Copayment or Cash.
+    """Revenue lines without the revenue-type classification.
 
-    The encounter is found from the line's own ``encounter_id`` and the
-    statement's patient type; its dealing type decides Copayment against Cash.
+    Same rows as ``revenue_lines``: the encounter lookup that classifies a line
+    is a left join that never adds or drops rows, so measures that do not read
+    ``revenue_type`` use this and skip a shuffle of the largest table.
     """
     lines = bill_lines if lines_are_current else current_bill_lines(bill_lines)
     billable = lines.where(R.is_billable(F.col("status"), F.col("net_amount"), F.col("action_id")))
@@ -41,16 +40,44 @@ def revenue_lines(
         R.billing_date(F.col("issue_date"), F.col("created_date")).alias("billing_date"),
     )
     joined = billable.join(issued, F.col("statement_id") == F.col("st_id"), "inner")
-    with_enc = attach_encounter(
-        joined, visits, admissions, "patient_type_id", "encounter_id", ["dealing_type"]
+    return joined.select(
+        "id",
+        "statement_id",
+        "encounter_id",
+        "net_amount",
+        "discount_amt",
+        R.gross_amount(F.col("net_amount"), F.col("discount_amt")).alias("gross_amount"),
+        "payer_id",
+        "patient_id",
+        "staff_id",
+        "section_id",
+        "patient_type_id",
+        "billing_date",
+        R.decode(F.col("patient_type_id"), {R.INPATIENT: "IPD"}, "OPD").alias("patient_type_label"),
     )
+
+
+def revenue_lines(
+    bill_lines: DataFrame,
+    statements: DataFrame,
+    visits: DataFrame,
+    admissions: DataFrame,
+    lines_are_current: bool = False,
+) -> DataFrame:
+    """Billable current lines on issued statements, classified Credit, Copayment or Cash.
+
+    The encounter is found from the line's own ``encounter_id`` and the
+    statement's patient type; its dealing type decides Copayment against Cash.
+    """
+    lines = issued_lines(bill_lines, statements, lines_are_current)
+    with_enc = attach_encounter(lines, visits, admissions, "patient_type_id", "encounter_id", ["dealing_type"])
     return with_enc.select(
         "id",
         "statement_id",
         "encounter_id",
         "net_amount",
         "discount_amt",
-        R.gross_amount(F.col("net_amount"), F.col("discount_amt")).alias("gross_amount"),
+        "gross_amount",
         "payer_id",
         "patient_id",
         "staff_id",
@@ -58,7 +85,30 @@ def revenue_lines(
         "patient_type_id",
         "billing_date",
         R.revenue_type(F.col("payer_id"), F.col("enc_dealing_type")).alias("revenue_type"),
-        R.decode(F.col("patient_type_id"), {R.INPATIENT: "IPD"}, "OPD").alias("patient_type_label"),
+        "patient_type_label",
+    )
+
+
+def patient_line_amounts(
+    bill_lines: DataFrame, statements: DataFrame, lines_are_current: bool = False
+) -> DataFrame:
+    """Per patient, issued revenue and patient-owed amounts in one pass over the lines.
+
+    ``billed_net`` sums the revenue lines and ``to_collect`` the patient
+    receivables of each patient; both come from the billable current lines joined
+    once to their statements, instead of two scans and shuffles of the lines.
+    """
+    lines = bill_lines if lines_are_current else current_bill_lines(bill_lines)
+    billable = lines.where(R.is_billable(F.col("status"), F.col("net_amount"), F.col("action_id")))
+    stmts = statements.select(F.col("id").alias("st_id"), F.col("status").alias("st_status"))
+    joined = billable.select("statement_id", "patient_id", "payer_id", "net_amount").join(
+        stmts, F.col("statement_id") == F.col("st_id"), "inner"
+    )
+    issued = F.col("st_status") == R.STATEMENT_ISSUED
+    owed = F.col("payer_id").isNull() & (F.col("st_status") != R.STATEMENT_CANCELED)
+    return joined.where(issued | owed).groupBy("patient_id").agg(
+        F.sum(F.when(issued, F.col("net_amount"))).alias("billed_net"),
+        F.sum(F.when(owed, F.col("net_amount"))).alias("to_collect"),
     )
 
 
@@ -168,6 +218,21 @@ def collected_receipts(receipts: DataFrame) -> DataFrame:
     return distinct_by_key(active, "id")
 
 
+def receipt_amounts(receipts: DataFrame, statements: DataFrame | None = None) -> DataFrame:
+    """Collected receipts reduced to what balances need: code, amount, date and patient.
+
+    The rows are those of the collections view; the fund and cashier lookups are
+    left out, and the statement join (for the patient) only runs when asked for.
+    """
+    base = collected_receipts(receipts).select(
+        "statement_id", "payment_code", "amount", F.col("created_date").cast("date").alias("date_key")
+    )
+    if statements is None:
+        return base
+    stmts = statements.select(F.col("id").alias("st_id"), F.col("patient_id"))
+    return base.join(stmts, F.col("statement_id") == F.col("st_id"), "left").drop("st_id")
+
+
 def collection_rows(
     receipts: DataFrame,
     lookups: DataFrame,
