@@ -242,3 +242,13 @@ def test_ratio_is_null_on_zero(spark):
     df = spark.createDataFrame([(1, 0), (1, 2)], "a int, b int")
     got = [r.r for r in df.select(R.ratio(F.col("a"), F.col("b")).alias("r")).collect()]
     assert got == [None, 0.5]
+
+
+def test_conform_fills_defaults_not_explicit_nulls(spark):
+    from wardline.sources.tables import conform
+
+    df = spark.createDataFrame([(1, 5, None)], "id long, statement_id int, payer_id long")
+    row = conform(df, "bill_lines").first()
+    assert row.discount_amt == D("0.00") and row.status == 1  # omitted: defaults
+    assert row.payer_id is None and row.note is None  # explicit NULL and no default
+    assert conform(df, "bill_lines").schema == table(spark, "bill_lines", []).schema

@@ -84,6 +84,10 @@ CASES = {
     "doctor_scorecard": (jobs.doctor_scorecard, combined.DOCTOR_SCORECARD_SQL),
     "department_monthly_kpis": (jobs.department_monthly_kpis, combined.DEPARTMENT_MONTHLY_KPIS_SQL),
     "patient_account_summary": (jobs.patient_account_summary, combined.PATIENT_ACCOUNT_SUMMARY_SQL),
+    "revenue_vs_collections_by_month": (
+        jobs.revenue_vs_collections_by_month,
+        combined.REVENUE_VS_COLLECTIONS_BY_MONTH_SQL,
+    ),
     "keyed_draw": (jobs.keyed_draw, draws.KEYED_DRAW_SQL),
     "bill_line_upsert": (jobs.bill_line_upsert, upsert.BILL_LINE_UPSERT_SQL),
     "ingest_hospital_extract": (jobs.ingest_hospital_extract, ingest.INGEST_HOSPITAL_EXTRACT_SQL),

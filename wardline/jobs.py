@@ -18,7 +18,7 @@ from wardline.plans import activity, checks, collections, combined, dashboard, d
 from wardline.sources import refresh
 from wardline.sources.ingest import ingest_extract
 from wardline.sources.snapshots import work_root
-from wardline.sources.tables import load_tables
+from wardline.sources.tables import conform, load_tables
 from wardline.sources.upsert import CurrentLinesStore, merge_feed
 from wardline.streaming.collections_stream import stream_collection_lines
 from wardline.streaming.visit_stream import stream_daily_visit_counts
@@ -400,6 +400,12 @@ def patient_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_vs_collections_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient-share revenue against net collected per month."""
+    t = load_tables(spark, data_dir)
+    return combined.revenue_vs_collections_by_month(_revenue_lines(spark, data_dir), views.receipt_amounts(t.receipts))
+
+
 # --- keyed draws -----------------------------------------------------------------------
 
 
@@ -486,28 +492,28 @@ def visit_stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def synth_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in visits for the given patients with a skewed doctor mix."""
     t = load_tables(spark, data_dir)
-    return G.synth_visits(t.patients, t.staff)
+    return conform(G.synth_visits(t.patients, t.staff), "visits")
 
 
 def synth_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in admissions on the given beds with dates agreeing with status."""
     t = load_tables(spark, data_dir)
-    return G.synth_admissions(t.patients, t.beds)
+    return conform(G.synth_admissions(t.patients, t.beds), "admissions")
 
 
 def synth_bill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in service lines on the given statements."""
     t = load_tables(spark, data_dir)
-    return G.synth_bill_lines(t.statements, t.visits, t.admissions)
+    return conform(G.synth_bill_lines(t.statements, t.visits, t.admissions), "bill_lines")
 
 
 def synth_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in receipts sized from what each statement's patient owes."""
     t = load_tables(spark, data_dir)
-    return G.synth_receipts(t.statements, t.bill_lines, t.cashier_funds)
+    return conform(G.synth_receipts(t.statements, t.bill_lines, t.cashier_funds), "receipts")
 
 
 def synth_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in past and future bookings for the given patients."""
     t = load_tables(spark, data_dir)
-    return G.synth_appointments(t.patients, t.staff)
+    return conform(G.synth_appointments(t.patients, t.staff), "appointments")

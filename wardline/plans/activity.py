@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import rules as R
-from wardline.operators.joins import lookup_titles
+from wardline.operators.joins import lookup_titles, overwrite_matched
 from wardline.plans.views import ADMISSION_FACTS_SQL, APPOINTMENT_FACTS_SQL, PATIENT_PROFILES_SQL
 
 # ---------------------------------------------------------------------------
@@ -185,21 +185,11 @@ def bed_state(beds: DataFrame, admissions: DataFrame, consistent: bool = False)
         F.col("status").isin(*R.ACTIVE_ADMISSION_STATUSES) & F.col("bed_id").isNotNull()
     )
     patient = F.max_by("patient_id", "id") if consistent else F.max("patient_id")
-    occupants = active.groupBy(F.col("bed_id").alias("_bed")).agg(
-        F.max("id").alias("_adm"), patient.alias("_pat")
-    )
-    joined = beds.join(occupants, F.col("id") == F.col("_bed"), "left")
-    occupied = F.col("_bed").isNotNull()
-    return joined.select(
-        "id",
-        "code",
-        "room_id",
-        "class_id",
-        "section_id",
-        F.when(occupied, F.lit(2)).otherwise(F.col("status")).alias("status"),
-        F.when(occupied, F.col("_pat")).otherwise(F.col("patient_id")).alias("patient_id"),
-        F.when(occupied, F.col("_adm")).otherwise(F.col("admission_id")).alias("admission_id"),
+    occupants = active.groupBy("bed_id").agg(
+        F.lit(2).alias("status"), patient.alias("patient_id"), F.max("id").alias("admission_id")
     )
+    stored = beds.select("id", "code", "room_id", "class_id", "section_id", "status", "patient_id", "admission_id")
+    return overwrite_matched(stored, occupants, "id", "bed_id", ["status", "patient_id", "admission_id"])
 
 
 def bed_occupancy_by_class(bed_state_rows: DataFrame) -> DataFrame:

@@ -151,6 +151,49 @@ def patient_account_summary(
     )
 
 
+def revenue_vs_collections_by_month(revenue_lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Patient-share revenue against net collected per month.
+
+    Patient-share revenue is issued Cash and Copayment revenue on its billing
+    month; net collected is payments plus down payments minus refunds on the
+    receipt month. ``gap`` is what the month billed to patients and did not
+    collect in the same month; ``collection_rate`` is collected over revenue.
+    """
+    patient_share = revenue_lines.where(F.col("revenue_type").isin("Cash", "Copayment"))
+    revenue_part = patient_share.groupBy(R.month_start(F.col("billing_date")).alias("month")).agg(
+        F.sum("net_amount").alias("patient_revenue")
+    )
+    collected_part = receipts.groupBy(R.month_start(F.col("date_key")).alias("month")).agg(
+        F.sum(F.when(F.col("payment_code") == R.PAYMENT, F.col("amount"))).alias("payments"),
+        F.sum(F.when(F.col("payment_code") == R.DOWN_PAYMENT, F.col("amount"))).alias("down_payments"),
+        F.sum(F.when(F.col("payment_code") == R.REFUND, F.col("amount"))).alias("refunds"),
+    )
+    lined = _side_by_side(
+        [revenue_part, collected_part],
+        ["month"],
+        {
+            "patient_revenue": F.sum("patient_revenue"),
+            "payments": F.sum("payments"),
+            "down_payments": F.sum("down_payments"),
+            "refunds": F.sum("refunds"),
+        },
+    )
+    amount = "decimal(22,2)"
+    zero = F.lit(0).cast(amount)
+
+    def money(c: str) -> Column:
+        return F.coalesce(F.col(c).cast(amount), zero)
+
+    collected = R.net_collected(money("payments"), money("down_payments"), money("refunds"))
+    return lined.select(
+        "month",
+        money("patient_revenue").alias("patient_revenue"),
+        collected.alias("net_collected"),
+        (money("patient_revenue") - collected).alias("gap"),
+        R.ratio(collected, money("patient_revenue")).alias("collection_rate"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same reports.
 
@@ -196,3 +239,22 @@ SELECT p.id AS patient_id, COALESCE(v.n, 0) AS visits, COALESCE(a.n, 0) AS admis
 FROM patients p LEFT JOIN v ON v.patient_id = p.id LEFT JOIN a ON a.patient_id = p.id
 LEFT JOIN r ON r.patient_id = p.id LEFT JOIN bal ON bal.patient_id = p.id
 """
+
+REVENUE_VS_COLLECTIONS_BY_MONTH_SQL = f"""
+WITH rl AS ({REVENUE_LINES_SQL}),
+r AS (
+  SELECT DISTINCT ON (id) * FROM receipts WHERE status = 1 AND payment_code IN (1, 2, 4)
+),
+u AS (
+  SELECT CAST(date_trunc('month', billing_date) AS DATE) AS month, net_amount AS rev, CAST(0 AS DECIMAL(12,2)) AS col
+  FROM rl WHERE revenue_type IN ('Cash', 'Copayment')
+  UNION ALL
+  SELECT CAST(date_trunc('month', CAST(created_date AS DATE)) AS DATE), 0,
+         CASE WHEN payment_code = 2 THEN -amount ELSE amount END
+  FROM r
+), g AS (SELECT month, sum(rev) AS rev, sum(col) AS col FROM u GROUP BY 1)
+SELECT month, CAST(rev AS DECIMAL(22,2)) AS patient_revenue, CAST(col AS DECIMAL(24,2)) AS net_collected,
+       CAST(rev - col AS DECIMAL(25,2)) AS gap,
+       CAST(col AS DOUBLE) / NULLIF(CAST(rev AS DOUBLE), 0) AS collection_rate
+FROM g
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardline.plans.checks import constraint_check
 from wardline.sources.schemas import REQUIRED_COLUMNS, TABLE_NAMES
-from wardline.sources.tables import load_tables, read_table, table_path
+from wardline.sources.tables import load_tables, read_table, write_table
 
 
 def ingest_extract(
@@ -30,8 +30,7 @@ def ingest_extract(
     the number of constraint violations found in the written rows.
     """
     for name in tables:
-        source = read_table(spark, source_dir, name)
-        source.dropDuplicates().write.mode("errorifexists").parquet(table_path(target_dir, name))
+        write_table(read_table(spark, source_dir, name).dropDuplicates(), target_dir, name)
     written = load_tables(spark, target_dir)
     findings = constraint_check({n: written.table(n) for n in tables if n in REQUIRED_COLUMNS})
     findings.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/_constraint_findings")

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import rules as R
@@ -32,6 +32,113 @@ class SynthConfig:
     history_days: int = 1096
 
 
+# Syllables that names are composed from (two or three per name part).
+NAME_SYLLABLES = ("ka", "ri", "mo", "sa", "le", "na", "ta", "do", "ha", "mi", "ra", "zu", "fe", "lo", "be", "ni")
+
+
+def _name_part(key: Column, salt: str, seed: int) -> Column:
+    syllables = F.array(*[F.lit(x) for x in NAME_SYLLABLES])
+    n = len(NAME_SYLLABLES)
+
+    def pick(i: int) -> Column:
+        return F.element_at(syllables, (keyed_draw(key, f"{salt}{i}", n, seed) + 1).cast("int"))
+
+    three = keyed_draw(key, f"{salt}len", 2, seed) == 1
+    word = F.concat(pick(1), pick(2), F.when(three, pick(3)).otherwise(F.lit("")))
+    return F.initcap(word)
+
+
+def synth_dimensions(spark: SparkSession, cfg: SynthConfig = SynthConfig(), doctors: int = 40) -> dict[str, DataFrame]:
+    """The small lookup tables of a stand-in hospital, built by arithmetic on row numbers.
+
+    Sections 1-4 are services, 5-18 clinics, 19-22 inpatient floors and 23
+    administration; doctor ``d`` works in clinic ``5 + (d - 1) % 14``; cashiers
+    1001-1005 hold five assignments over four funds (fund 1 has two cashiers);
+    30 rooms in four ward classes hold 60 beds, two per room, fifteen per floor.
+    """
+    groups = [("SECTION", 23), ("COUNTRY", 13), ("HEAR_US", 6), ("PAYER", 8), ("FUND", 4), ("CLASS", 4)]
+    parts = []
+    offset = 0
+    for group, count in groups:
+        parts.append(
+            spark.range(1, count + 1).select(
+                (F.col("id") + offset).alias("lookup_id"),
+                F.lit(group).alias("group_code"),
+                F.col("id").alias("code"),
+                F.format_string(f"{group.title()} %02d", F.col("id")).alias("title"),
+                F.lit(None).cast("string").alias("foreign_title"),
+                F.lit(True).alias("is_active"),
+            )
+        )
+        offset += count
+    lookups = parts[0]
+    for p in parts[1:]:
+        lookups = lookups.unionByName(p)
+    doctor_rows = spark.range(1, doctors + 1).select(
+        "id",
+        F.concat(F.lit("Dr. "), _name_part(F.col("id"), "doc", cfg.seed)).alias("full_name"),
+        (F.lit(5) + (F.col("id") - 1) % 14).alias("section_id"),
+        F.lit("Doctor").alias("staff_type"),
+        (F.col("id") <= 20).alias("is_resource"),
+    )
+    cashier_rows = spark.range(1001, 1006).select(
+        "id",
+        _name_part(F.col("id"), "cashier", cfg.seed).alias("full_name"),
+        F.lit(23).cast("bigint").alias("section_id"),
+        F.lit("Cashier").alias("staff_type"),
+        F.lit(False).alias("is_resource"),
+    )
+    cashier_funds = spark.range(1, 6).select(
+        "id",
+        F.when(F.col("id") <= 2, F.lit(1)).otherwise(F.col("id") - 1).cast("bigint").alias("fund_id"),
+        (F.col("id") + 1000).alias("staff_id"),
+    )
+    room = 1 + F.floor((F.col("id") - 1) / 2)
+    ward_class = F.when(room <= 4, 1).when(room <= 12, 2).when(room <= 22, 3).otherwise(4)
+    beds = spark.range(1, 61).select(
+        "id",
+        F.format_string("B%03d", F.col("id")).alias("code"),
+        room.cast("bigint").alias("room_id"),
+        F.format_string("R%03d", room.cast("int")).alias("room_code"),
+        ward_class.cast("bigint").alias("class_id"),
+        (F.lit(19) + F.floor((F.col("id") - 1) / 15)).cast("bigint").alias("section_id"),
+        F.lit(1).alias("status"),
+        F.lit(None).cast("bigint").alias("patient_id"),
+        F.lit(None).cast("bigint").alias("admission_id"),
+    )
+    return {
+        "lookups": lookups,
+        "staff": doctor_rows.unionByName(cashier_rows),
+        "cashier_funds": cashier_funds,
+        "beds": beds,
+    }
+
+
+def synth_patients(spark: SparkSession, rows: int, cfg: SynthConfig = SynthConfig()) -> DataFrame:
+    """``rows`` stand-in patients from ``spark.range``, spread over the cluster.
+
+    52% female; ages in bands of 20/30/25/15/10% starting at 1, 18, 35, 50 and
+    65 years; 70% of nationality 1 and the rest 2-13; 30% without an acquisition
+    source, the rest 1-6; registered up to 539 days before the reporting date.
+    """
+    ids = spark.range(1, rows + 1)
+    key = F.col("id")
+    band_start = weighted_choice(keyed_fraction(key, "band", cfg.seed), [(1, 0.2), (18, 0.3), (35, 0.25), (50, 0.15), (65, 0.1)], 1.0)
+    band_width = F.when(band_start == 1, 17).when(band_start == 18, 17).when(band_start == 35, 15).when(band_start == 50, 15).otherwise(26)
+    years = band_start + keyed_draw(key, "years", 1_000_000, cfg.seed) % band_width
+    birth = F.date_sub(F.add_months(F.lit(cfg.as_of), (-12 * years).cast("int")), keyed_draw(key, "days", 365, cfg.seed).cast("int"))
+    registered = F.date_sub(F.lit(cfg.as_of), keyed_draw(key, "registered", 540, cfg.seed).cast("int"))
+    return ids.select(
+        "id",
+        F.concat(_name_part(key, "first", cfg.seed), F.lit(" "), _name_part(key, "last", cfg.seed)).alias("full_name"),
+        F.when(keyed_fraction(key, "gender", cfg.seed) < 0.52, F.lit(2)).otherwise(F.lit(1)).alias("gender_id"),
+        birth.alias("birth_date"),
+        F.when(keyed_fraction(key, "nation", cfg.seed) < 0.7, F.lit(1)).otherwise(keyed_draw(key, "nation2", 12, cfg.seed) + 2).cast("bigint").alias("nationality_id"),
+        F.when(keyed_fraction(key, "source", cfg.seed) < 0.3, F.lit(None)).otherwise(keyed_draw(key, "source2", 6, cfg.seed) + 1).cast("bigint").alias("hear_us"),
+        _timestamp_on(registered, (keyed_draw(key, "hour", 10, cfg.seed) + 8).cast("int"), keyed_draw(key, "minute", 60, cfg.seed).cast("int")).alias("created_date"),
+    )
+
+
 def _numbered(df: DataFrame, order: str, index: str = "_idx") -> DataFrame:
     """Number the rows of a small fixed table 0..n-1 in ``order``."""
     return df.withColumn(index, F.row_number().over(Window.orderBy(order)) - 1)
@@ -45,7 +152,7 @@ def synth_visits(patients: DataFrame, staff: DataFrame, cfg: SynthConfig = Synth
     """Outpatient visits: 0-3 per patient, a skewed doctor mix, section following the doctor.
 
     About 60% of visits go to the first eight doctors. 55% are insured, 95% closed;
-    visit times fall on weekdays' office hours over the covered period.
+    visit times fall in office hours (08:00-17:59) over the covered period.
     """
     doctors = _numbered(
         staff.where(F.lower(F.col("staff_type")) == "doctor").select(
