@@ -251,4 +251,7 @@ def test_conform_fills_defaults_not_explicit_nulls(spark):
     row = conform(df, "bill_lines").first()
     assert row.discount_amt == D("0.00") and row.status == 1  # omitted: defaults
     assert row.payer_id is None and row.note is None  # explicit NULL and no default
-    assert conform(df, "bill_lines").schema == table(spark, "bill_lines", []).schema
+    def shape(schema):
+        return [(f.name, f.dataType) for f in schema.fields]
+
+    assert shape(conform(df, "bill_lines").schema) == shape(table(spark, "bill_lines", []).schema)

@@ -144,7 +144,11 @@ class SnapshotTable:
         run_dir = f"run={run}-{uuid.uuid4().hex[:8]}"
         target = f"{self.root}/data/{run_dir}"
         ordered = df.select(*[c for c in df.columns if c != self.partition_column], self.partition_column)
-        ordered.write.mode("errorifexists").partitionBy(self.partition_column).parquet(target)
+        # Rebalance by the partition column: adaptive execution groups each partition's
+        # rows into few tasks and splits large ones at the advisory size, so a month
+        # becomes a handful of right-sized files instead of one small file per task.
+        balanced = ordered.hint("rebalance", self.partition_column)
+        balanced.write.mode("errorifexists").partitionBy(self.partition_column).parquet(target)
         schema_json = json.dumps(df.schema.jsonValue())
         # Count what was actually stored, and take each partition's folder from its files.
         written = self.spark.read.schema(ordered.schema).parquet(target).select(
