@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardline.functions import rules as R
 from wardline.plans import activity, checks, collections, revenue
 from wardline.plans import views as V
+from wardline.sources.concurrency import run_all
 from wardline.sources.ingest import ingest_extract
 from wardline.sources.refresh import curated_views, full_refresh, read_view, stored_manifest
 from wardline.sources.snapshots import SnapshotTable
@@ -70,10 +71,13 @@ def refresh_measures(
     Returns one row per measure with its stored row count.
     """
     run_id = run_id or uuid.uuid4().hex
-    for name, df in measures.items():
+
+    def refresh_one(name: str, df: DataFrame) -> None:
         table = SnapshotTable(spark, f"{root.rstrip('/')}/{name}", "refreshed_on")
         if run_id not in table.runs():
             table.replace(df.withColumn("refreshed_on", F.lit(as_of)), run_id)
+
+    run_all({name: (lambda n=name, d=df: refresh_one(n, d)) for name, df in measures.items()})
     parts = []
     for name in measures:
         stored = SnapshotTable(spark, f"{root.rstrip('/')}/{name}", "refreshed_on").read()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.plans.checks import constraint_check
+from wardline.sources.concurrency import run_all
 from wardline.sources.schemas import REQUIRED_COLUMNS, TABLE_NAMES
 from wardline.sources.tables import load_tables, read_table, write_table
 
@@ -29,8 +30,12 @@ def ingest_extract(
     Returns one row per table with rows read, repeats dropped, rows written and
     the number of constraint violations found in the written rows.
     """
-    for name in tables:
-        write_table(read_table(spark, source_dir, name).dropDuplicates(), target_dir, name)
+    run_all(
+        {
+            name: (lambda n=name: write_table(read_table(spark, source_dir, n).dropDuplicates(), target_dir, n))
+            for name in tables
+        }
+    )
     written = load_tables(spark, target_dir)
     findings = constraint_check({n: written.table(n) for n in tables if n in REQUIRED_COLUMNS})
     findings.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/_constraint_findings")

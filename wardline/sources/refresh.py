@@ -26,6 +26,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from wardline.functions import rules as R
 from wardline.plans import views as V
+from wardline.sources.concurrency import DEFAULT_PARALLEL_WRITES, run_all
 from wardline.sources.snapshots import SnapshotTable
 
 # The curated views, in publication order, and the date column each is partitioned by.
@@ -118,17 +119,21 @@ def full_refresh(
     views: Mapping[str, DataFrame],
     root: str,
     run_id: str | None = None,
+    parallel_writes: int = DEFAULT_PARALLEL_WRITES,
 ) -> DataFrame:
     """Write every view as a complete new snapshot and publish each one when it is done.
 
     Returns the stored manifest: one row per (view, month) holding rows.
     """
     run_id = run_id or uuid.uuid4().hex
-    for name, df in views.items():
+
+    def refresh_one(name: str, df: DataFrame) -> None:
         table = snapshot(spark, root, name)
         if run_id in table.runs():
-            continue  # published by this run before it was stopped
+            return  # published by this run before it was stopped
         table.replace(with_month(name, df), run_id)
+
+    run_all({name: (lambda n=name, d=df: refresh_one(n, d)) for name, df in views.items()}, parallel_writes)
     return manifest_of(publish_for_sql(spark, root, list(views)))
 
 
