@@ -12,10 +12,9 @@ from wardline.functions import rules as R
 from wardline.plans import activity, checks, collections, revenue
 from wardline.plans import views as V
 from wardline.sources.concurrency import run_all
-from wardline.sources.ingest import ingest_extract
+from wardline.sources.ingest import ingest_extract, ingested_tables
 from wardline.sources.refresh import curated_views, full_refresh, read_view, stored_manifest
 from wardline.sources.snapshots import SnapshotTable
-from wardline.sources.tables import load_tables
 from wardline.sources.upsert import CurrentLinesStore, merge_feed
 
 
@@ -102,29 +101,31 @@ def nightly_refresh(
 ) -> DataFrame:
     """The daily end-to-end run over one extract.
 
-    1. ingest the extract into typed, de-duplicated tables;
+    1. ingest the extract into typed, de-duplicated tables (the ``as_of`` load);
     2. merge the bill line change feed into the current-lines table;
     3. refresh the seven view snapshots from the ingested tables and current lines;
     4. refresh every dashboard measure from the snapshots;
     5. reconcile collections against the raw receipts per day and cashier and store it;
     6. publish views and measures under their names for SQL users.
 
+    Every step is published atomically and skipped when rerun with the same
+    ``run_id``, so a run stopped at any point can be restarted where it stopped.
+
     Returns one summary row per produced table: (step, name, row_count).
     """
     run_id = run_id or uuid.uuid4().hex
     root = root.rstrip("/")
-    summary = ingest_extract(spark, extract_dir, f"{root}/extract")
-    tables = load_tables(spark, f"{root}/extract")
+    summary = ingest_extract(spark, extract_dir, f"{root}/extract", as_of, run_id)
+    tables = ingested_tables(spark, f"{root}/extract", as_of)
     store = CurrentLinesStore(spark, f"{root}/current_lines")
-    current = merge_feed(store, tables.bill_lines)
-    view_tables = {**tables.all(), "bill_lines": current}
-    views = curated_views(view_tables, as_of, lines_are_current=True)
+    current = merge_feed(store, tables["bill_lines"], prefix=f"load-{as_of.isoformat()}-")
+    views = curated_views({**tables, "bill_lines": current}, as_of, lines_are_current=True)
     full_refresh(spark, views, f"{root}/views", run_id)
-    measures = dashboard_measures(spark, f"{root}/views", tables.lookups, tables.staff, tables.beds)
+    measures = dashboard_measures(spark, f"{root}/views", tables["lookups"], tables["staff"], tables["beds"])
     measure_counts = refresh_measures(spark, measures, f"{root}/measures", as_of, run_id)
+    receipts = tables["receipts"]
     reconciliation = checks.reconcile_collections_daily_cashier(
-        tables.receipts,
-        V.collection_rows(tables.receipts, tables.lookups, tables.cashier_funds, tables.staff, None),
+        receipts, V.collection_rows(receipts, tables["lookups"], tables["cashier_funds"], tables["staff"], None)
     )
     recon_table = SnapshotTable(spark, f"{root}/reconciliation", "refreshed_on")
     if run_id not in recon_table.runs():

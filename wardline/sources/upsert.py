@@ -61,23 +61,26 @@ class CurrentLinesStore:
         return self.table.read().drop("id_range")
 
 
-def feed_batches_by_year(bill_lines: DataFrame) -> list[tuple[str, DataFrame]]:
+def feed_batches_by_year(bill_lines: DataFrame, prefix: str = "") -> list[tuple[str, DataFrame]]:
     """Split a change feed into the yearly batches it arrived in (by ``updated_at``).
 
-    Only the list of distinct years is brought to the driver.
+    Batch ids are ``<prefix>updated-<year>``; give each delivered feed its own
+    prefix (its load date, say) so that its batches are not mistaken for the
+    already-applied batches of an earlier delivery. Only the list of distinct
+    years is brought to the driver.
     """
     years = sorted(
         r.y for r in bill_lines.select(F.year("updated_at").alias("y")).distinct().collect() if r.y is not None
     )
-    batches = [(f"updated-{y}", bill_lines.where(F.year("updated_at") == y)) for y in years]
+    batches = [(f"{prefix}updated-{y}", bill_lines.where(F.year("updated_at") == y)) for y in years]
     if bill_lines.where(F.col("updated_at").isNull()).limit(1).count():
-        batches.append(("updated-unknown", bill_lines.where(F.col("updated_at").isNull())))
+        batches.append((f"{prefix}updated-unknown", bill_lines.where(F.col("updated_at").isNull())))
     return batches
 
 
-def merge_feed(store: CurrentLinesStore, bill_lines: DataFrame) -> DataFrame:
+def merge_feed(store: CurrentLinesStore, bill_lines: DataFrame, prefix: str = "") -> DataFrame:
     """Merge a whole change feed batch by batch and return the current lines."""
-    for batch_id, batch in feed_batches_by_year(bill_lines):
+    for batch_id, batch in feed_batches_by_year(bill_lines, prefix):
         store.merge(batch, batch_id)
     return store.read()
 
