@@ -161,6 +161,12 @@ def payer_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payer_mix_by_month(_revenue_lines(spark, data_dir))
 
 
+def payer_claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insured revenue per payer by age since billing, as of the reporting date."""
+    t = load_tables(spark, data_dir)
+    return revenue.payer_claim_aging(_revenue_lines(spark, data_dir), t.lookups, DEFAULT_AS_OF)
+
+
 # --- collections page ------------------------------------------------------------
 
 

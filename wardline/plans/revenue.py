@@ -7,6 +7,8 @@ doctor or department never funnels its lines through one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,6 +167,35 @@ def payer_mix_by_month(revenue_lines: DataFrame) -> DataFrame:
     return sums.select("month", "payer_id", "lines", "net", R.ratio(F.col("net"), month_total).alias("share"))
 
 
+# Age bands of insured revenue, by days from the billing date to the reporting date.
+CLAIM_AGE_BANDS = (("0-30", 30), ("31-60", 60), ("61-90", 90), ("91-180", 180))
+CLAIM_AGE_OLDEST = "181+"
+
+
+def payer_claim_aging(
+    revenue_lines: DataFrame, lookups: DataFrame, as_of: dt.date | str | None = R.DEFAULT_AS_OF
+) -> DataFrame:
+    """Insured (Credit) revenue per payer by age since the billing date, for claim follow-up.
+
+    ``days`` counts midnights from the billing date to the reporting date; lines
+    billed after the reporting date fall in the youngest band.
+    """
+    days = F.datediff(R.as_of_date(as_of), F.col("billing_date"))
+    band = None
+    for label, upper in CLAIM_AGE_BANDS:
+        band = F.when(days <= upper, label) if band is None else band.when(days <= upper, label)
+    band = band.otherwise(CLAIM_AGE_OLDEST)
+    sums = (
+        revenue_lines.where(F.col("revenue_type") == "Credit")
+        .groupBy("payer_id", band.alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("net"), F.max(days).alias("oldest_days"))
+    )
+    titles = lookup_titles(lookups, "PAYER").select(F.col("code").alias("_code"), F.col("title").alias("payer_title"))
+    return sums.join(titles, F.col("payer_id") == F.col("_code"), "left").select(
+        "payer_id", "payer_title", "age_band", "lines", "net", F.col("oldest_days").cast("int").alias("oldest_days")
+    )
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same measures.
 
@@ -282,3 +313,19 @@ SELECT month, payer_id, lines, CAST(net AS DECIMAL(22,2)) AS net,
        CAST(net AS DOUBLE) / NULLIF(CAST(sum(net) OVER (PARTITION BY month) AS DOUBLE), 0) AS share
 FROM g
 """
+
+PAYER_CLAIM_AGING_SQL = f"""{_RL}, t AS ({_SECTION_TITLES.format(group='PAYER')}),
+a AS (
+  SELECT payer_id, net_amount, DATE '2025-01-01' - billing_date AS days FROM revenue_lines
+  WHERE revenue_type = 'Credit'
+), b AS (
+  SELECT payer_id, net_amount, days,
+         CASE WHEN days <= 30 THEN '0-30' WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90'
+              WHEN days <= 180 THEN '91-180' ELSE '181+' END AS age_band
+  FROM a
+)
+SELECT b.payer_id, t.title AS payer_title, age_band, count(*) AS lines,
+       CAST(sum(net_amount) AS DECIMAL(22,2)) AS net, CAST(max(days) AS INTEGER) AS oldest_days
+FROM b LEFT JOIN t ON t.code = b.payer_id
+GROUP BY b.payer_id, t.title, age_band
+"""
