@@ -65,49 +65,60 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_column = partition_column
-        self._cache: list | None = None
+        self._summary_cache: tuple[int | None, frozenset[str]] | None = None
+        self._version_cache: dict[int, list] = {}
 
     # -- reading -----------------------------------------------------------------
 
-    def _rows(self) -> list:
-        """Every manifest row of every version, read once per handle and cached.
+    def _summary(self) -> tuple[int | None, frozenset[str]]:
+        """Latest version and every run id that published, from one aggregation over the history.
 
-        A version holds one row per live partition, so this stays small whatever
-        the data volume; it is the only thing this class brings to the driver.
+        Only these two values reach the driver; the history itself (one row per
+        partition per version) stays in storage however long the table lives.
         """
-        if self._cache is None:
+        if self._summary_cache is None:
             try:
-                versions = self.spark.read.schema(
+                history = self.spark.read.schema(
                     StructType([*MANIFEST_SCHEMA.fields, StructField("version", LongType())])
                 ).parquet(f"{self.root}/_manifest")
-                self._cache = versions.collect()
+                row = history.agg(F.max("version"), F.collect_set("run")).first()
+                self._summary_cache = (row[0], frozenset(row[1] or ()))
             except Exception as exc:  # no manifest written yet
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
-                self._cache = []
-        return self._cache
+                self._summary_cache = (None, frozenset())
+        return self._summary_cache
+
+    def _version_rows(self, version: int | None) -> list:
+        """The rows of one manifest version: one per live partition plus a marker row."""
+        if version is None:
+            return []
+        if version not in self._version_cache:
+            path = f"{self.root}/_manifest/version={version}"
+            self._version_cache[version] = self.spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()
+        return self._version_cache[version]
 
     def latest_version(self) -> int | None:
-        return max((r.version for r in self._rows()), default=None)
+        return self._summary()[0]
 
     def manifest(self, version: int | None = None) -> list[ManifestEntry]:
         """Entries of one manifest version (the latest by default)."""
         version = self.latest_version() if version is None else version
         return [
             ManifestEntry(r.run, r.part, r.path, r.row_count, r.schema_json)
-            for r in self._rows()
-            if r.version == version and r.path is not None
+            for r in self._version_rows(version)
+            if r.path is not None
         ]
 
     def runs(self) -> set[str]:
         """Every write id that has published a version of this table."""
-        return {r.run for r in self._rows()}
+        return set(self._summary()[1])
 
     def schema(self, version: int | None = None) -> StructType:
         """The stored schema of a manifest version (kept even when the version is empty)."""
         version = self.latest_version() if version is None else version
-        for r in self._rows():
-            if r.version == version and r.schema_json is not None:
+        for r in self._version_rows(version):
+            if r.schema_json is not None:
                 return StructType.fromJson(json.loads(r.schema_json))
         raise FileNotFoundError(f"no published snapshot under {self.root}")
 
@@ -173,7 +184,7 @@ class SnapshotTable:
         rows.append((run, None, None, 0, json.dumps(schema.jsonValue())))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").parquet(f"{self.root}/_manifest/version={version}")
-        self._cache = None
+        self._summary_cache = None
         return version
 
     def replace(self, df: DataFrame, run: str) -> list[ManifestEntry]:
