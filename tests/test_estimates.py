@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardline import jobs
@@ -11,7 +12,9 @@ from wardline.plans import activity, views
 from wardline.sources.tables import load_tables
 
 
-def test_approx_distinct_patients_within_bounds(spark, medium_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_patients_within_bounds(spark, data_root, folder):
+    medium_dir = f"{data_root}/{folder}"
     visits = views.visit_rows(load_tables(spark, medium_dir).visits)
     exact = {
         r.month: (r.visits, r.n)
@@ -37,7 +40,9 @@ def test_approx_distinct_is_exact_on_small_groups(spark):
     assert [(r.visits, r.approx_patients) for r in rows] == [(500, 37)]
 
 
-def test_approx_los_percentiles_within_rank_bound(spark, medium_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_los_percentiles_within_rank_bound(spark, data_root, folder):
+    medium_dir = f"{data_root}/{folder}"
     t = load_tables(spark, medium_dir)
     stays = activity.los_stays(views.admission_facts(t.admissions), t.beds)
     by_class: dict = {}

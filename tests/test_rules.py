@@ -255,3 +255,26 @@ def test_conform_fills_defaults_not_explicit_nulls(spark):
         return [(f.name, f.dataType) for f in schema.fields]
 
     assert shape(conform(df, "bill_lines").schema) == shape(table(spark, "bill_lines", []).schema)
+
+
+def test_claim_aging_bands(spark):
+    from wardline.plans import revenue
+
+    billed = [("2024-12-02", 3), ("2024-12-01", 3), ("2024-11-01", 3), ("2024-10-02", 3), ("2024-07-04", 3),
+              ("2024-07-03", 3), ("2025-01-20", 3), ("2024-12-15", 4)]
+    rows = spark.createDataFrame(
+        [(dt.date.fromisoformat(d), p, "Credit", D("10.00")) for d, p in billed]
+        + [(dt.date(2024, 12, 20), None, "Cash", D("99.00"))],
+        "billing_date date, payer_id long, revenue_type string, net_amount decimal(12,2)",
+    )
+    lookups = table(spark, "lookups", [{"lookup_id": 1, "group_code": "PAYER", "code": 3, "title": "Mutual", "is_active": True}])
+    got = {(r.payer_id, r.age_band): (r.lines, r.oldest_days) for r in revenue.payer_claim_aging(rows, lookups).collect()}
+    # days to 2025-01-01: 30, 31, 61, 91, 181, 182, -19 (billed after the reporting date), 17
+    assert got == {
+        (3, "0-30"): (2, 30),
+        (3, "31-60"): (1, 31),
+        (3, "61-90"): (1, 61),
+        (3, "91-180"): (1, 91),
+        (3, "181+"): (2, 182),
+        (4, "0-30"): (1, 17),
+    }
