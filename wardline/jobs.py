@@ -250,6 +250,11 @@ def admission_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.admission_volume_by_month(_admission_facts(spark, data_dir))
 
 
+def readmissions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharges per month and the share readmitted within 30 days."""
+    return activity.readmissions_by_month(_admission_facts(spark, data_dir), 30, DEFAULT_AS_OF)
+
+
 def average_los_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average length of stay per ward class, current inpatients included."""
     t = load_tables(spark, data_dir)

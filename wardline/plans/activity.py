@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import rules as R
+from wardline.operators.asof import first_after
 from wardline.operators.joins import lookup_titles, overwrite_matched
 from wardline.plans.views import ADMISSION_FACTS_SQL, APPOINTMENT_FACTS_SQL, PATIENT_PROFILES_SQL
 
@@ -172,6 +173,46 @@ def approx_los_percentiles_by_class(
     )
 
 
+def readmissions_by_month(
+    admission_facts: DataFrame, within_days: int = 30, as_of: dt.date | str | None = R.DEFAULT_AS_OF
+) -> DataFrame:
+    """Discharges per month and how many were followed by a readmission within ``within_days``.
+
+    An index stay is a non-canceled admission of a known patient that was
+    discharged on or after it began. Its readmission is the patient's first
+    non-canceled admission that starts strictly after the discharge time; it
+    counts when it starts at most ``within_days`` calendar days after the
+    discharge day. The next admission is found by an as-of lookup, never by
+    pairing each stay with all of the patient's other stays.
+    ``follow_up_complete`` says whether every discharge of the month had its
+    whole follow-up window before the reporting date ``as_of``.
+    """
+    stays = admission_facts.where(_not_canceled() & F.col("patient_id").isNotNull())
+    index = stays.where(
+        F.col("admission_date").isNotNull()
+        & F.col("discharge_date").isNotNull()
+        & (F.col("discharge_date") >= F.col("admission_date"))
+    ).select("patient_id", "discharge_date")
+    starts = stays.where(F.col("admission_date").isNotNull()).select("patient_id", "admission_date")
+    followed = first_after(index, starts, "patient_id", "discharge_date", "admission_date", "next_admission")
+    gap = F.datediff(F.to_date(F.col("next_admission")), F.to_date(F.col("discharge_date")))
+    readmitted_gap = F.when(gap <= within_days, gap)
+    counts = followed.groupBy(R.month_start(F.col("discharge_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("index_stays"),
+        F.count(readmitted_gap).alias("readmissions"),
+        F.avg(readmitted_gap).alias("average_days_to_readmission"),
+    )
+    window_end = F.date_add(F.last_day(F.col("month")), within_days)
+    return counts.select(
+        "month",
+        "index_stays",
+        "readmissions",
+        R.ratio(F.col("readmissions"), F.col("index_stays")).alias("readmission_rate"),
+        "average_days_to_readmission",
+        (window_end < R.as_of_date(as_of)).alias("follow_up_complete"),
+    )
+
+
 def bed_state(beds: DataFrame, admissions: DataFrame, consistent: bool = False) -> DataFrame:
     """Current bed snapshot from the stored beds and the active admissions.
 
@@ -416,6 +457,28 @@ SELECT class_id, max(n) AS stays,
 FROM r GROUP BY 1
 """
 
+READMISSIONS_BY_MONTH_SQL = """
+WITH s AS (
+  SELECT id, patient_id, admission_date, discharge_date FROM admissions
+  WHERE (status IS NULL OR status <> 6) AND patient_id IS NOT NULL
+), idx AS (
+  SELECT * FROM s
+  WHERE admission_date IS NOT NULL AND discharge_date IS NOT NULL AND discharge_date >= admission_date
+), nx AS (
+  SELECT i.discharge_date,
+         CAST((SELECT min(c.admission_date) FROM s c
+               WHERE c.patient_id = i.patient_id AND c.admission_date > i.discharge_date) AS DATE)
+           - CAST(i.discharge_date AS DATE) AS gap
+  FROM idx i
+)
+SELECT CAST(date_trunc('month', discharge_date) AS DATE) AS month, count(*) AS index_stays,
+       count(*) FILTER (WHERE gap <= 30) AS readmissions,
+       CAST(count(*) FILTER (WHERE gap <= 30) AS DOUBLE) / count(*) AS readmission_rate,
+       avg(gap) FILTER (WHERE gap <= 30) AS average_days_to_readmission,
+       last_day(CAST(date_trunc('month', discharge_date) AS DATE)) + 30 < DATE '2025-01-01' AS follow_up_complete
+FROM nx GROUP BY 1
+"""
+
 BED_STATE_SQL = """
 WITH act AS (
   SELECT bed_id, max(id) AS adm, max(patient_id) AS pat FROM admissions
