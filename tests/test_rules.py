@@ -278,3 +278,26 @@ def test_claim_aging_bands(spark):
         (3, "181+"): (2, 182),
         (4, "0-30"): (1, 17),
     }
+
+
+
+def test_statement_turnaround_bands(spark):
+    from wardline.plans import revenue
+
+    created = dt.datetime(2024, 3, 1, 23, 30)
+    # issued 0, 1, 7, 8, 14, 15 and 29 days after creation, once 45 minutes later across midnight (1 day),
+    # once the day before creation, once for an outpatient; then four rows that are not issued statements
+    rows = [(3, 1, created + dt.timedelta(days=n), created) for n in (0, 1, 7, 8, 14, 15, 29)]
+    rows += [(3, 1, created + dt.timedelta(minutes=45), created), (3, 1, created - dt.timedelta(days=1), created)]
+    rows += [(3, 2, created, created)]
+    rows += [(1, 1, None, created), (4, 1, created, created), (3, 1, None, created), (3, 1, created, None)]
+    statements = spark.createDataFrame(
+        rows, "status int, patient_type_id int, issue_date timestamp_ntz, created_date timestamp_ntz"
+    )
+    got = {(r.issue_month, r.patient_type): tuple(r)[3:] for r in revenue.statement_turnaround_by_month(statements).collect()}
+    # (statements, average, max, issued before created, same day, 1-7, 8-14, 15+)
+    assert got == {
+        (dt.date(2024, 3, 1), "IPD"): (8, 75 / 8, 29, 0, 1, 3, 2, 2),
+        (dt.date(2024, 2, 1), "IPD"): (1, None, None, 1, 0, 0, 0, 0),
+        (dt.date(2024, 3, 1), "OPD"): (1, 0.0, 0, 0, 1, 0, 0, 0),
+    }

@@ -161,6 +161,11 @@ def payer_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payer_mix_by_month(_revenue_lines(spark, data_dir))
 
 
+def statement_turnaround_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from statement creation to issue, per issue month and patient type."""
+    return revenue.statement_turnaround_by_month(load_tables(spark, data_dir).statements)
+
+
 def payer_claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insured revenue per payer by age since billing, as of the reporting date."""
     t = load_tables(spark, data_dir)

@@ -196,6 +196,49 @@ def payer_claim_aging(
     )
 
 
+def statement_turnaround_by_month(statements: DataFrame) -> DataFrame:
+    """How long issued statements stayed open, per issue month and patient type.
+
+    ``days_open`` counts midnights from a statement's creation to its issue, so
+    an inpatient bill that opens at admission and is issued at discharge shows
+    the billing delay of the stay. Statements issued before their creation
+    date are counted apart as a data-quality signal and left out of the bands.
+    One grouped pass over the statements, partially aggregated before the
+    shuffle; nothing depends on any single patient or encounter.
+    """
+    issued = statements.where(
+        (F.col("status") == R.STATEMENT_ISSUED) & F.col("issue_date").isNotNull() & F.col("created_date").isNotNull()
+    )
+    days = F.datediff(F.to_date(F.col("issue_date")), F.to_date(F.col("created_date")))
+    in_order = F.when(days >= 0, days)
+    return (
+        issued.groupBy(R.month_start(F.col("issue_date")).alias("issue_month"), "patient_type_id")
+        .agg(
+            F.count(F.lit(1)).alias("statements"),
+            F.avg(in_order).alias("average_days_open"),
+            F.max(in_order).alias("max_days_open"),
+            F.count_if(days < 0).alias("issued_before_created"),
+            F.count_if(days == 0).alias("same_day"),
+            F.count_if(days.between(1, 7)).alias("days_1_7"),
+            F.count_if(days.between(8, 14)).alias("days_8_14"),
+            F.count_if(days >= 15).alias("days_15_plus"),
+        )
+        .select(
+            "issue_month",
+            "patient_type_id",
+            R.decode(F.col("patient_type_id"), R.PATIENT_TYPE_LABELS).alias("patient_type"),
+            "statements",
+            "average_days_open",
+            "max_days_open",
+            "issued_before_created",
+            "same_day",
+            "days_1_7",
+            "days_8_14",
+            "days_15_plus",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same measures.
 
@@ -329,3 +372,21 @@ SELECT b.payer_id, t.title AS payer_title, age_band, count(*) AS lines,
 FROM b LEFT JOIN t ON t.code = b.payer_id
 GROUP BY b.payer_id, t.title, age_band
 """
+
+STATEMENT_TURNAROUND_BY_MONTH_SQL = """
+WITH s AS (
+  SELECT issue_date, patient_type_id, CAST(issue_date AS DATE) - CAST(created_date AS DATE) AS days
+  FROM statements WHERE status = 3 AND issue_date IS NOT NULL AND created_date IS NOT NULL
+)
+SELECT CAST(date_trunc('month', issue_date) AS DATE) AS issue_month, patient_type_id,
+       CASE patient_type_id WHEN 1 THEN 'IPD' WHEN 2 THEN 'OPD' END AS patient_type,
+       count(*) AS statements,
+       avg(days) FILTER (WHERE days >= 0) AS average_days_open,
+       CAST(max(days) FILTER (WHERE days >= 0) AS INTEGER) AS max_days_open,
+       count(*) FILTER (WHERE days < 0) AS issued_before_created,
+       count(*) FILTER (WHERE days = 0) AS same_day,
+       count(*) FILTER (WHERE days BETWEEN 1 AND 7) AS days_1_7,
+       count(*) FILTER (WHERE days BETWEEN 8 AND 14) AS days_8_14,
+       count(*) FILTER (WHERE days >= 15) AS days_15_plus
+FROM s GROUP BY 1, 2, 3
+"""
