@@ -301,3 +301,38 @@ def test_statement_turnaround_bands(spark):
         (dt.date(2024, 2, 1), "IPD"): (1, None, None, 1, 0, 0, 0, 0),
         (dt.date(2024, 3, 1), "OPD"): (1, 0.0, 0, 0, 1, 0, 0, 0),
     }
+
+
+def test_open_statement_aging(spark):
+    from wardline.plans import revenue
+
+    def line(i, statement, net, status=1, action=5, updated="2024-03-01"):
+        return {"id": i, "statement_id": statement, "encounter_id": 1, "patient_id": 1, "action_id": action,
+                "net_amount": D(net), "discount_amt": D("0.00"), "status": status,
+                "created_date": ts("2024-03-01"), "updated_at": ts(updated)}
+
+    lines = [
+        line(1, 10, "40.00"), line(1, 10, "45.00", updated="2024-03-02"),  # a later version replaces the first
+        line(2, 10, "5.00", status=2),  # voided: not billable
+        line(3, 10, "7.00", action=None),  # no service code: not billable
+        line(4, 11, "20.00"), line(5, 12, "30.00"), line(6, 13, "99.00"),
+    ]
+    statements = [
+        {"id": 10, "patient_type_id": 1, "status": 1, "created_date": ts("2024-03-08T23:00")},  # 7 days
+        {"id": 11, "patient_type_id": 1, "status": 1, "created_date": ts("2024-03-07")},  # 8 days
+        {"id": 12, "patient_type_id": 2, "status": 1, "created_date": ts("2023-12-16")},  # 90 days
+        {"id": 13, "patient_type_id": 2, "status": 3, "created_date": ts("2023-12-01")},  # issued: not open
+        {"id": 14, "patient_type_id": 2, "status": 1, "created_date": ts("2023-12-15")},  # 91 days, no lines
+        {"id": 15, "patient_type_id": 2, "status": 1, "created_date": ts("2024-04-01")},  # created after as-of
+        {"id": 16, "patient_type_id": 2, "status": 1, "created_date": None},
+    ]
+    out = revenue.open_statement_aging(table(spark, "bill_lines", lines), table(spark, "statements", statements), AS_OF)
+    got = {(r.patient_type, r.age_band): (r.statements, r.lines, r.net, r.oldest_days) for r in out.collect()}
+    assert got == {
+        ("IPD", "0-7"): (1, 1, D("45.00"), 7),
+        ("IPD", "8-30"): (1, 1, D("20.00"), 8),
+        ("OPD", "31-90"): (1, 1, D("30.00"), 90),
+        ("OPD", "91+"): (1, 0, D("0.00"), 91),
+        ("OPD", "0-7"): (1, 0, D("0.00"), -17),
+        ("OPD", None): (1, 0, D("0.00"), None),
+    }

@@ -35,6 +35,7 @@ CASES = {
     "payer_mix_by_month": (jobs.payer_mix_by_month, revenue.PAYER_MIX_BY_MONTH_SQL),
     "payer_claim_aging": (jobs.payer_claim_aging, revenue.PAYER_CLAIM_AGING_SQL),
     "statement_turnaround_by_month": (jobs.statement_turnaround_by_month, revenue.STATEMENT_TURNAROUND_BY_MONTH_SQL),
+    "open_statement_aging": (jobs.open_statement_aging, revenue.OPEN_STATEMENT_AGING_SQL),
     "collections_by_cashier": (jobs.collections_by_cashier, collections.COLLECTIONS_BY_CASHIER_SQL),
     "collections_by_fund_method": (jobs.collections_by_fund_method, collections.COLLECTIONS_BY_FUND_METHOD_SQL),
     "collections_by_patient_type": (jobs.collections_by_patient_type, collections.COLLECTIONS_BY_PATIENT_TYPE_SQL),

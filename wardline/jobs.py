@@ -166,6 +166,12 @@ def statement_turnaround_by_month(spark: SparkSession, data_dir: str) -> DataFra
     return revenue.statement_turnaround_by_month(load_tables(spark, data_dir).statements)
 
 
+def open_statement_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements still open on the reporting date, by patient type and age band."""
+    t = load_tables(spark, data_dir)
+    return revenue.open_statement_aging(t.bill_lines, t.statements, DEFAULT_AS_OF)
+
+
 def payer_claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insured revenue per payer by age since billing, as of the reporting date."""
     t = load_tables(spark, data_dir)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import rules as R
+from wardline.operators.current import current_bill_lines
 from wardline.operators.joins import lookup_titles
-from wardline.plans.views import REVENUE_LINES_SQL
+from wardline.plans.views import CURRENT_LINES_SQL, REVENUE_LINES_SQL
 
 
 def revenue_summary(revenue_lines: DataFrame, by: list[str]) -> DataFrame:
@@ -239,6 +240,58 @@ def statement_turnaround_by_month(statements: DataFrame) -> DataFrame:
     )
 
 
+# Age bands of open statements, by days from creation to the reporting date.
+OPEN_STATEMENT_AGE_BANDS = (("0-7", 7), ("8-30", 30), ("31-90", 90))
+OPEN_STATEMENT_OLDEST = "91+"
+
+
+def open_statement_aging(
+    bill_lines: DataFrame,
+    statements: DataFrame,
+    as_of: dt.date | str | None = R.DEFAULT_AS_OF,
+    lines_are_current: bool = False,
+) -> DataFrame:
+    """Statements still open on the reporting date, by patient type and days since creation.
+
+    The billing team's work queue: per band, how many open statements wait, how
+    many billable current lines they hold and the net amount not yet issued.
+    Statements created after the reporting date fall in the youngest band; open
+    statements without a creation date are kept with a NULL band. Lines are
+    summed per statement (partially, before the shuffle) and only those sums
+    meet the open statements, so a statement with very many lines never moves
+    through the join row by row.
+    """
+    lines = bill_lines if lines_are_current else current_bill_lines(bill_lines)
+    per_statement = (
+        lines.where(R.is_billable(F.col("status"), F.col("net_amount"), F.col("action_id")))
+        .groupBy("statement_id")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("net_amount").alias("_net"))
+    )
+    days = F.datediff(R.as_of_date(as_of), F.to_date(F.col("created_date")))
+    band = None
+    for label, upper in OPEN_STATEMENT_AGE_BANDS:
+        band = F.when(days <= upper, label) if band is None else band.when(days <= upper, label)
+    band = band.when(days.isNotNull(), OPEN_STATEMENT_OLDEST)
+    waiting = statements.where(F.col("status") == R.STATEMENT_OPEN).select(
+        F.col("id").alias("_sid"), "patient_type_id", days.alias("_days"), band.alias("age_band")
+    )
+    joined = waiting.join(per_statement, F.col("_sid") == F.col("statement_id"), "left")
+    return joined.groupBy("patient_type_id", "age_band").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("_net"), F.lit(0)).cast("decimal(22,2)").alias("net"),
+        F.max("_days").alias("oldest_days"),
+    ).select(
+        "patient_type_id",
+        R.decode(F.col("patient_type_id"), R.PATIENT_TYPE_LABELS).alias("patient_type"),
+        "age_band",
+        "statements",
+        "lines",
+        "net",
+        "oldest_days",
+    )
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same measures.
 
@@ -390,3 +443,19 @@ SELECT CAST(date_trunc('month', issue_date) AS DATE) AS issue_month, patient_typ
        count(*) FILTER (WHERE days >= 15) AS days_15_plus
 FROM s GROUP BY 1, 2, 3
 """
+
+OPEN_STATEMENT_AGING_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL}), l AS (
+  SELECT statement_id, count(*) AS n, sum(net_amount) AS net FROM cur
+  WHERE status = 1 AND net_amount >= 0 AND action_id IS NOT NULL GROUP BY 1
+), o AS (
+  SELECT id, patient_type_id, DATE '2025-01-01' - CAST(created_date AS DATE) AS days
+  FROM statements WHERE status = 1
+)
+SELECT o.patient_type_id, CASE o.patient_type_id WHEN 1 THEN 'IPD' WHEN 2 THEN 'OPD' END AS patient_type,
+       CASE WHEN days IS NULL THEN NULL WHEN days <= 7 THEN '0-7' WHEN days <= 30 THEN '8-30'
+            WHEN days <= 90 THEN '31-90' ELSE '91+' END AS age_band,
+       count(*) AS statements, CAST(coalesce(sum(l.n), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(l.net), 0) AS DECIMAL(22,2)) AS net, CAST(max(days) AS INTEGER) AS oldest_days
+FROM o LEFT JOIN l ON l.statement_id = o.id GROUP BY 1, 2, 3
+"""
