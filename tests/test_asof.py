@@ -88,3 +88,39 @@ def test_readmission_rules(spark):
         dt.date(2024, 4, 1): (1, 0, None, False),
         dt.date(2024, 5, 1): (1, 0, None, False),
     }
+
+
+def test_bed_turnover_rules(spark):
+    from wardline.sources.schemas import SCHEMAS
+
+    d = dt.datetime
+    stays = [
+        # bed 1 (class 2): released 10:00, a canceled booking at 11:00 is skipped, taken again 15:00 the same day,
+        # released again and taken three days later
+        (1, 5, d(2024, 3, 1, 8), d(2024, 3, 4, 10)),
+        (1, 6, d(2024, 3, 4, 11), None),
+        (1, 5, d(2024, 3, 4, 15), d(2024, 3, 6, 9)),
+        (1, 1, d(2024, 3, 9, 9), None),
+        # bed 2 (class 2): released and never taken again
+        (2, 5, d(2024, 3, 2, 8), d(2024, 3, 3, 8)),
+        # bed 9 is not in the beds table: its class is NULL; a stay with no bed is ignored
+        (9, 5, d(2024, 4, 1, 8), d(2024, 4, 2, 8)),
+        (9, 5, d(2024, 4, 3, 8), None),
+        (None, 5, d(2024, 3, 1, 8), d(2024, 3, 2, 8)),
+    ]
+    facts = spark.createDataFrame(
+        stays, "bed_id long, status int, admission_date timestamp_ntz, discharge_date timestamp_ntz"
+    )
+    def rows(name, dicts):
+        return spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS[name].fields) for r in dicts], SCHEMAS[name])
+
+    beds = rows("beds", [{"id": 1, "class_id": 2, "status": 1}, {"id": 2, "class_id": 2, "status": 1}])
+    lookups = rows("lookups", [{"lookup_id": 1, "group_code": "CLASS", "code": 2, "title": "Ward", "is_active": True}])
+    got = {
+        (r.class_id, r.class_title, r.month): (r.discharges, r.reoccupied, r.same_day, r.average_idle_days)
+        for r in activity.bed_turnover_by_class(facts, beds, lookups).collect()
+    }
+    assert got == {
+        (2, "Ward", dt.date(2024, 3, 1)): (3, 2, 1, 1.5),
+        (None, None, dt.date(2024, 4, 1)): (1, 1, 0, 1.0),
+    }

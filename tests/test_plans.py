@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "collection_balance_by_patient", "collection_balance_by_month", "collection_lines_top1_cashier",
     "detect_cashier_fund_fanout", "visit_volume_by_department", "visit_volume_by_doctor_month",
     "new_vs_returning_by_month", "approx_distinct_patients_by_month", "admission_volume_by_class",
-    "admission_volume_by_month", "average_los_by_class", "readmissions_by_month", "statement_turnaround_by_month", "open_statement_aging", "los_percentiles_by_class",
+    "admission_volume_by_month", "average_los_by_class", "readmissions_by_month", "bed_turnover_by_class", "statement_turnaround_by_month", "open_statement_aging", "los_percentiles_by_class",
     "approx_los_percentiles_by_class", "bed_state", "bed_state_consistent", "bed_occupancy_by_class",
     "daily_inpatient_census", "appointment_rates_by_doctor", "appointment_outcomes_by_month",
     "appointment_gender_mismatches", "patient_demographics", "derive_statements", "attribute_lines",

@@ -57,6 +57,7 @@ CASES = {
     "admission_volume_by_month": (jobs.admission_volume_by_month, activity.ADMISSION_VOLUME_BY_MONTH_SQL),
     "average_los_by_class": (jobs.average_los_by_class, activity.AVERAGE_LOS_BY_CLASS_SQL),
     "readmissions_by_month": (jobs.readmissions_by_month, activity.READMISSIONS_BY_MONTH_SQL),
+    "bed_turnover_by_class": (jobs.bed_turnover_by_class, activity.BED_TURNOVER_BY_CLASS_SQL),
     "los_percentiles_by_class": (jobs.los_percentiles_by_class, activity.LOS_PERCENTILES_BY_CLASS_SQL),
     "bed_state": (jobs.bed_state, activity.BED_STATE_SQL),
     "bed_state_consistent": (jobs.bed_state_consistent, activity.BED_STATE_CONSISTENT_SQL),

@@ -261,6 +261,12 @@ def admission_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.admission_volume_by_month(_admission_facts(spark, data_dir))
 
 
+def bed_turnover_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from a discharge to the bed's next admission, per ward class and month."""
+    t = load_tables(spark, data_dir)
+    return activity.bed_turnover_by_class(_admission_facts(spark, data_dir), t.beds, t.lookups)
+
+
 def readmissions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discharges per month and the share readmitted within 30 days."""
     return activity.readmissions_by_month(_admission_facts(spark, data_dir), 30, DEFAULT_AS_OF)

@@ -213,6 +213,41 @@ def readmissions_by_month(
     )
 
 
+def bed_turnover_by_class(admission_facts: DataFrame, beds: DataFrame, lookups: DataFrame) -> DataFrame:
+    """How soon a bed is taken again after a discharge, per ward class and discharge month.
+
+    For every non-canceled stay with a bed that was discharged on or after it
+    began, the bed's next non-canceled admission strictly after the discharge
+    time is found by the as-of lookup keyed by bed, so a bed shared by very
+    many stays never lands whole in one task. ``idle_days`` counts midnights
+    from the discharge to that admission; beds not taken again by the end of
+    the data count in ``discharges`` only.
+    """
+    stays = admission_facts.where(_not_canceled() & F.col("bed_id").isNotNull())
+    released = stays.where(
+        F.col("admission_date").isNotNull()
+        & F.col("discharge_date").isNotNull()
+        & (F.col("discharge_date") >= F.col("admission_date"))
+    ).select("bed_id", "discharge_date")
+    starts = stays.where(F.col("admission_date").isNotNull()).select("bed_id", "admission_date")
+    taken = first_after(released, starts, "bed_id", "discharge_date", "admission_date", "next_admission")
+    idle = F.datediff(F.to_date(F.col("next_admission")), F.to_date(F.col("discharge_date")))
+    counts = (
+        with_bed_class(taken, beds)
+        .groupBy("class_id", R.month_start(F.col("discharge_date")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("discharges"),
+            F.count("next_admission").alias("reoccupied"),
+            F.count_if(idle == 0).alias("same_day"),
+            F.avg(idle).alias("average_idle_days"),
+        )
+    )
+    titles = lookup_titles(lookups, "CLASS").select(F.col("code").alias("_code"), F.col("title").alias("class_title"))
+    return counts.join(titles, F.col("class_id") == F.col("_code"), "left").select(
+        "class_id", "class_title", "month", "discharges", "reoccupied", "same_day", "average_idle_days"
+    )
+
+
 def bed_state(beds: DataFrame, admissions: DataFrame, consistent: bool = False) -> DataFrame:
     """Current bed snapshot from the stored beds and the active admissions.
 
@@ -479,6 +514,30 @@ SELECT CAST(date_trunc('month', discharge_date) AS DATE) AS month, count(*) AS i
 FROM nx GROUP BY 1
 """
 
+BED_TURNOVER_BY_CLASS_SQL = """
+WITH s AS (
+  SELECT bed_id, admission_date, discharge_date FROM admissions
+  WHERE (status IS NULL OR status <> 6) AND bed_id IS NOT NULL
+), rel AS (
+  SELECT * FROM s
+  WHERE admission_date IS NOT NULL AND discharge_date IS NOT NULL AND discharge_date >= admission_date
+), nx AS (
+  SELECT r.bed_id, r.discharge_date,
+         CAST((SELECT min(c.admission_date) FROM s c
+               WHERE c.bed_id = r.bed_id AND c.admission_date > r.discharge_date) AS DATE)
+           - CAST(r.discharge_date AS DATE) AS idle
+  FROM rel r
+), t AS (
+  SELECT code, arg_min(title, lookup_id) AS title FROM lookups
+  WHERE upper(rtrim(group_code)) = 'CLASS' GROUP BY code
+)
+SELECT b.class_id, t.title AS class_title, CAST(date_trunc('month', nx.discharge_date) AS DATE) AS month,
+       count(*) AS discharges, count(idle) AS reoccupied, count(*) FILTER (WHERE idle = 0) AS same_day,
+       avg(idle) AS average_idle_days
+FROM nx LEFT JOIN beds b ON b.id = nx.bed_id LEFT JOIN t ON t.code = b.class_id
+GROUP BY b.class_id, t.title, 3
+"""
+
 BED_STATE_SQL = """
 WITH act AS (
   SELECT bed_id, max(id) AS adm, max(patient_id) AS pat FROM admissions
