@@ -219,9 +219,10 @@ def bed_turnover_by_class(admission_facts: DataFrame, beds: DataFrame, lookups:
     For every non-canceled stay with a bed that was discharged on or after it
     began, the bed's next non-canceled admission strictly after the discharge
     time is found by the as-of lookup keyed by bed, so a bed shared by very
-    many stays never lands whole in one task. ``idle_days`` counts midnights
-    from the discharge to that admission; beds not taken again by the end of
-    the data count in ``discharges`` only.
+    many stays never lands whole in one task. Idle days count midnights from
+    the discharge to that admission, and ``average_idle_days`` averages them
+    over the beds taken again; beds not taken again by the end of the data
+    count in ``discharges`` only.
     """
     stays = admission_facts.where(_not_canceled() & F.col("bed_id").isNotNull())
     released = stays.where(
