@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 _KEY, _DAY, _TIME, _KIND, _EVENT = "_asof_key", "_asof_day", "_asof_time", "_asof_kind", "_asof_event"
 _SAME_DAY, _LATER_DAY = "_asof_same_day", "_asof_later_day"
+# groups that rows without a key or time are spread over
+_UNKEYED_BUCKETS = 4096
 
 
 def _day_number(time: str) -> F.Column:
@@ -31,15 +34,21 @@ def first_after(
     Both windows take a running ``min`` in descending time order over a frame
     that ends at the current row, which Spark evaluates in a single pass. At
     equal times left rows sort first, so an event at exactly the row's own
-    time is not "after" it. Left rows with a NULL key or time skip both
-    windows and get NULL. Right rows with a NULL key or time are ignored.
+    time is not "after" it. Left rows with a NULL key or time get NULL: they
+    take a NULL key, which no event has, and a hash bucket in place of the
+    day, so however many there are they spread over many small groups. Right
+    rows with a NULL key or time are ignored.
     """
     time_type = right.schema[right_time].dataType
     no_event = F.lit(None).cast(time_type)
-    lhs = left.withColumn(_KEY, F.col(key)).withColumn(_TIME, F.col(left_time))
-    valid = F.col(_KEY).isNotNull() & F.col(_TIME).isNotNull()
-    rows = lhs.where(valid).withColumn(_DAY, _day_number(_TIME))
-    unmatched = lhs.where(~valid)
+    valid = F.col(key).isNotNull() & F.col(left_time).isNotNull()
+    hashable = [F.col(f.name) for f in left.schema.fields if not isinstance(f.dataType, MapType)]
+    bucket = F.pmod(F.xxhash64(*hashable), F.lit(_UNKEYED_BUCKETS)).cast("int")
+    rows = (
+        left.withColumn(_KEY, F.when(valid, F.col(key)))
+        .withColumn(_TIME, F.col(left_time))
+        .withColumn(_DAY, F.when(valid, _day_number(_TIME)).otherwise(bucket))
+    )
     events = (
         right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
         .select(F.col(key).alias(_KEY), F.col(right_time).alias(_TIME))
@@ -79,4 +88,4 @@ def first_after(
     matched = same_day.join(later_day, [_KEY, _DAY], "left").withColumn(
         out, F.coalesce(F.col(_SAME_DAY), F.col(_LATER_DAY))
     )
-    return matched.drop(*helpers).unionByName(unmatched.withColumn(out, no_event).drop(_KEY, _TIME))
+    return matched.drop(*helpers)
