@@ -22,7 +22,8 @@ def test_stored_measures_equal_direct_queries(spark, small_dir, scratch):
     assert {r.measure_name for r in counts.collect()} == set(measures)
     for name in ("revenue_by_department", "revenue_yoy_monthly", "top_doctors_by_revenue", "daily_cash_position",
                  "collection_balance_by_month", "new_vs_returning_by_month", "average_los_by_class",
-                 "bed_occupancy_by_class", "appointment_rates_by_doctor", "patient_demographics"):
+                 "bed_occupancy_by_class", "bed_turnover_by_class", "readmissions_by_month",
+                 "appointment_rates_by_doctor", "patient_demographics"):
         same(spark.table(name), getattr(jobs, name)(spark, small_dir))
 
 

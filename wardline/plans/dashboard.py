@@ -19,7 +19,12 @@ from wardline.sources.upsert import CurrentLinesStore, merge_feed
 
 
 def dashboard_measures(
-    spark: SparkSession, views_root: str, lookups: DataFrame, staff: DataFrame, beds: DataFrame
+    spark: SparkSession,
+    views_root: str,
+    lookups: DataFrame,
+    staff: DataFrame,
+    beds: DataFrame,
+    as_of: dt.date = R.DEFAULT_AS_OF,
 ) -> dict[str, DataFrame]:
     """Every dashboard page's measures computed from the published view snapshots."""
     rl = read_view(spark, views_root, "revenue_lines")
@@ -49,6 +54,8 @@ def dashboard_measures(
         "admission_volume_by_class": activity.admission_volume_by_class(af, beds, lookups),
         "average_los_by_class": activity.average_los_by_class(af, beds),
         "bed_occupancy_by_class": activity.bed_occupancy_by_class(activity.bed_state(beds, af)),
+        "bed_turnover_by_class": activity.bed_turnover_by_class(af, beds, lookups),
+        "readmissions_by_month": activity.readmissions_by_month(af, 30, as_of),
         # appointments page
         "appointment_rates_by_doctor": activity.appointment_rates_by_doctor(apf, staff),
         "appointment_outcomes_by_month": activity.appointment_outcomes_by_month(apf),
@@ -121,7 +128,7 @@ def nightly_refresh(
     current = merge_feed(store, tables["bill_lines"], prefix=f"load-{as_of.isoformat()}-")
     views = curated_views({**tables, "bill_lines": current}, as_of, lines_are_current=True)
     full_refresh(spark, views, f"{root}/views", run_id)
-    measures = dashboard_measures(spark, f"{root}/views", tables["lookups"], tables["staff"], tables["beds"])
+    measures = dashboard_measures(spark, f"{root}/views", tables["lookups"], tables["staff"], tables["beds"], as_of)
     measure_counts = refresh_measures(spark, measures, f"{root}/measures", as_of, run_id)
     receipts = tables["receipts"]
     reconciliation = checks.reconcile_collections_daily_cashier(
