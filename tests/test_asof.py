@@ -1,4 +1,4 @@
-"""The as-of lookup against a brute-force search, and the readmission rules on hand-built stays."""
+"""The as-of lookup against a brute-force search, and the readmission and bed turnover rules on hand-built stays."""
 
 from __future__ import annotations
 
