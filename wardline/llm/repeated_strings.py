@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.anchors import GRAM_BYTES, RollingHash, anchor_of_each
 from wardline.llm.shingles import batches
+from wardline.llm.sieve import Sieve
 from wardline.llm.storage import stored
 from wardline.llm.text import text_or_empty
 
@@ -150,7 +151,10 @@ def drop_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFra
     judged = stored(_judged(stored(_anchored_starts(documents, length), "cells")), "judged-cells")
     found = judged.filter("repeated")
     open_texts = judged.filter("undecided").select(*TEXT_KEY).distinct()
-    texts = stored(_keyed(documents).join(open_texts, TEXT_KEY).dropDuplicates(TEXT_KEY), "undecided-texts")
+    wanted = Sieve(open_texts).may_hold(*map(F.col, TEXT_KEY))
+    texts = stored(
+        _keyed(documents).filter(wanted).join(open_texts, TEXT_KEY).dropDuplicates(TEXT_KEY), "undecided-texts"
+    )
     for width in CELL_STARTS:
         finer = stored(_finer(texts, judged.filter("undecided"), width, length), "cells")
         judged = stored(_judged(finer), "judged-cells")
@@ -180,12 +184,15 @@ def drop_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFra
         (F.col("anchor") - F.col("furthest")).alias("begin"),
         (F.col("anchor") - F.col("nearest") + length).alias("until"),
     )
-    spans = found.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    spans = stored(found.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans")), "repeated-spans")
     text = text_or_empty(F.col("text"))
     rows = documents.select(
         "doc_id", text.alias("text"), F.xxhash64(text).alias("text_id"), F.octet_length(text).alias("n_bytes")
     )
-    return rows.join(spans, TEXT_KEY, "left").select("doc_id", "text", "spans").mapInArrow(
+    affected = Sieve(spans.select(*TEXT_KEY)).may_hold(*map(F.col, TEXT_KEY))
+    cleaned = rows.filter(affected).join(spans, TEXT_KEY, "left").select("doc_id", "text", "spans")
+    untouched = rows.filter(~affected).select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType))
+    return cleaned.union(untouched).mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
 
