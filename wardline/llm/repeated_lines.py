@@ -2,7 +2,7 @@
 
 Lines are compared by a key: blanks stripped at both ends, A-Z in lower case.
 Only fixed-width fingerprints of the long lines are shuffled to count documents
-per key; the texts themselves move once, to meet the positions to drop.
+per key; only texts that lose lines move, to meet the positions to drop.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.sieve import Sieve
+from wardline.llm.storage import stored
 from wardline.llm.text import BLANKS, UPPER, fingerprint, lines, text_or_empty
 
 MIN_LINE_CHARS = 40
@@ -52,16 +54,24 @@ def drop_repeated_lines(
         .filter(F.col("n_documents") >= min_documents)
         .select("a", "b", "chars", "keeper")
     )
-    dropped = (
+    dropped = stored(
         long_lines.join(shared, ["a", "b", "chars"])
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "text_id")
-        .agg(F.collect_set("at").alias("dropped"))
+        .agg(F.collect_set("at").alias("dropped")),
+        "dropped-lines",
     )
-    paired = rows.select("document", F.struct(*identity).alias("row")).join(
-        dropped,
-        F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("row.text_id") == F.col("text_id")),
-        "left",
+    identified = rows.select("document", F.struct(*identity).alias("row"))
+    affected = Sieve(dropped.select("text_id")).may_hold(F.col("row.text_id"))
+    paired = (
+        identified.filter(affected)
+        .join(
+            dropped,
+            F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("row.text_id") == F.col("text_id")),
+            "left",
+        )
+        .select("document", "dropped")
+        .union(identified.filter(~affected).select("document", F.lit(None).cast("array<int>")))
     )
     split = lines(text)
     kept = F.transform(
