@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.components import components
 from wardline.llm.shingles import REGISTERS, batches, estimated_similarity, shingle_sets, sketches
+from wardline.llm.sieve import Sieve
 from wardline.llm.storage import stored
 from wardline.llm.text import text_or_empty
 
@@ -157,10 +158,11 @@ def group_near_copies(
         "text-classes",
     )
     candidates = stored(_estimated(_candidates(classes), classes, least), "candidate-links")
-    needed = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = stored(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
+    compared = Sieve(needed.select("node.*")).may_hold(F.col("id"), F.col("text_id"))
     texts = stored(
-        _identified(documents).select(F.struct("id", "text_id").alias("node"), "text").join(needed, "node")
-        .dropDuplicates(["node"]),
+        _identified(documents).filter(compared).select(F.struct("id", "text_id").alias("node"), "text")
+        .join(needed, "node").dropDuplicates(["node"]),
         "candidate-texts",
     )
     # one link per class: to the first pivot that looks similar beyond doubt, else to the most similar one
