@@ -62,7 +62,7 @@ def test_synth_visits(spark, tables):
 
 
 def test_synth_admissions_dates_agree_with_status(spark, tables):
-    out = _same_on_any_partitioning(lambda n: G.synth_admissions(tables.patients.repartition(n), tables.beds))
+    out = _same_on_any_partitioning(lambda n: G.synth_admissions(tables.patients.repartition(n), tables.beds, tables.staff))
     assert out.where((F.col("status") == 5) & ~(F.col("discharge_date") > F.col("admission_date"))).count() == 0
     assert out.where((F.col("status") == 6) & ~(F.col("discharge_date") == F.col("admission_date"))).count() == 0
     assert out.where(F.col("status").between(1, 4) & F.col("discharge_date").isNotNull()).count() == 0
@@ -93,20 +93,3 @@ def test_synth_appointments(spark, tables):
     assert out.where(F.col("date") < F.lit(as_of)).where(~F.col("status").isin(3, 4, 5, 6)).count() == 0
     pats = tables.patients.select(F.col("id").alias("patient_id"), F.col("gender_id").alias("pg"))
     assert out.join(pats, "patient_id").where(~F.col("gender_id").eqNullSafe(F.col("pg"))).count() == 0
-
-
-def test_synth_dimensions_and_patients_form_a_usable_extract(spark):
-    dims = G.synth_dimensions(spark)
-    assert dims["lookups"].count() == 58 and dims["beds"].count() == 60
-    beds = {r.id: r for r in dims["beds"].collect()}
-    assert (beds[42].code, beds[42].room_code, beds[42].class_id, beds[42].section_id) == ("B042", "R021", 3, 21)
-    funds = dims["cashier_funds"].groupBy("fund_id").count().where("count > 1").collect()
-    assert [(r.fund_id, r["count"]) for r in funds] == [(1, 2)]
-    patients = G.synth_patients(spark, 5000)
-    assert patients.select("id").distinct().count() == 5000
-    female = patients.where(F.col("gender_id") == 2).count() / 5000
-    assert 0.48 < female < 0.56
-    visits = G.synth_visits(patients, dims["staff"])
-    admissions = G.synth_admissions(patients, dims["beds"])
-    assert visits.count() > 0 and admissions.count() > 0
-    assert patients.where(F.col("full_name").isNull()).count() == 0

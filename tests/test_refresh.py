@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tests.support import bag
 from wardline.sources import refresh
+from wardline.sources.concurrency import run_all
+from wardline.sources.snapshots import SnapshotTable
 from wardline.sources.tables import load_tables
 
 
@@ -83,3 +86,25 @@ def test_resumed_refresh_equals_uninterrupted(spark, small_dir, scratch):
     for r in manifest.collect():
         total[r.view_name] += r.row_count
     assert total == {n: views[n].count() for n in names}
+
+
+def test_leftovers_of_a_stopped_publication_block_nobody(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t", "part")
+    os.makedirs(f"{scratch}/t/_manifest/version=0/attempt=0/_temporary")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, part string")
+    table.replace(rows, "first")
+    os.makedirs(f"{scratch}/t/_manifest/version=1/attempt=0/_temporary")
+    table.replace_partitions(rows.filter("part = 'a'").withColumn("id", F.lit(7).cast("bigint")), {"a"}, "second")
+    assert sorted(map(tuple, SnapshotTable(spark, f"{scratch}/t", "part").read().collect())) == [(2, "b"), (7, "a")]
+
+
+def test_two_writers_of_one_version_both_end_up_published_once(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, part string")
+    SnapshotTable(spark, f"{scratch}/t", "part").replace(rows, "first")
+
+    def write(part: str) -> None:
+        own = rows.filter(F.col("part") == part).withColumn("id", F.col("id") + 10)
+        SnapshotTable(spark, f"{scratch}/t", "part").replace_partitions(own, {part}, f"run-{part}")
+
+    run_all({part: (lambda p=part: write(p)) for part in ("a", "b")})
+    assert sorted(map(tuple, SnapshotTable(spark, f"{scratch}/t", "part").read().collect())) == [(11, "a"), (12, "b")]

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import bag
+from wardline import jobs
 from wardline.plans import views
 from wardline.sources.tables import load_tables
 from wardline.streaming.collections_stream import stream_collection_lines
@@ -61,3 +62,9 @@ def test_visit_stream_restart_counts_each_visit_once(spark, small_dir, scratch):
         .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("patient_id").alias("distinct_patients"))
     )
     assert bag(tuple(r) for r in final.collect()) == bag(tuple(r) for r in want.collect())
+
+
+def test_visits_stored_as_a_folder_are_streamed(spark, small_dir, scratch):
+    spark.read.parquet(f"{small_dir}/visits.parquet").repartition(3).write.parquet(f"{scratch}/visits.parquet")
+    streamed, direct = (jobs.visit_stream_daily_volume(spark, folder) for folder in (scratch, small_dir))
+    assert bag(map(tuple, streamed.collect())) == bag(map(tuple, direct.collect()))

@@ -489,20 +489,24 @@ def nightly_hospital_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------------------
 
 
+def _stream_path(data_dir: str, table: str) -> str:
+    """A table's path as a pattern: file streams take folders or patterns, and a table may be a single file."""
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def receipt_stream_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the receipts into the collections table; returns the stored table."""
     t = load_tables(spark, data_dir)
     root = work_root(spark, "receipt-stream")
     return stream_collection_lines(
         spark,
-        data_dir,
+        _stream_path(data_dir, "receipts"),
         t.lookups,
         t.cashier_funds,
         t.staff,
         t.statements,
         f"{root}/collections",
         f"{root}/checkpoint",
-        file_filter="receipts.parquet",
     )
 
 
@@ -510,7 +514,7 @@ def visit_stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the visits into per-day, per-department counts; returns the current counts."""
     root = work_root(spark, "visit-stream")
     return stream_daily_visit_counts(
-        spark, data_dir, f"{root}/counters", f"{root}/checkpoint", file_filter="visits.parquet"
+        spark, _stream_path(data_dir, "visits"), f"{root}/counters", f"{root}/checkpoint"
     )
 
 
@@ -526,7 +530,7 @@ def synth_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def synth_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in admissions on the given beds with dates agreeing with status."""
     t = load_tables(spark, data_dir)
-    return conform(G.synth_admissions(t.patients, t.beds), "admissions")
+    return conform(G.synth_admissions(t.patients, t.beds, t.staff), "admissions")
 
 
 def synth_bill_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ def refresh_measures(
 ) -> DataFrame:
     """Store each measure as a snapshot partitioned by reporting date and publish it.
 
-    A restart with the same ``run_id`` skips measures that run already published.
+    Other reporting dates keep their stored measures. A restart with the same ``run_id``
+    skips measures that run already published.
     Returns one row per measure with its stored row count.
     """
     run_id = run_id or uuid.uuid4().hex
@@ -81,12 +82,12 @@ def refresh_measures(
     def refresh_one(name: str, df: DataFrame) -> None:
         table = SnapshotTable(spark, f"{root.rstrip('/')}/{name}", "refreshed_on")
         if run_id not in table.runs():
-            table.replace(df.withColumn("refreshed_on", F.lit(as_of)), run_id)
+            table.replace_partitions(df.withColumn("refreshed_on", F.lit(as_of)), {as_of.isoformat()}, run_id)
 
     run_all({name: (lambda n=name, d=df: refresh_one(n, d)) for name, df in measures.items()})
     parts = []
     for name in measures:
-        stored = SnapshotTable(spark, f"{root.rstrip('/')}/{name}", "refreshed_on").read()
+        stored = SnapshotTable(spark, f"{root.rstrip('/')}/{name}", "refreshed_on").read(parts={as_of.isoformat()})
         stored.drop("refreshed_on").createOrReplaceTempView(name)
         parts.append(
             stored.groupBy(F.lit(name).alias("measure_name"), "refreshed_on").agg(
@@ -136,8 +137,9 @@ def nightly_refresh(
     )
     recon_table = SnapshotTable(spark, f"{root}/reconciliation", "refreshed_on")
     if run_id not in recon_table.runs():
-        recon_table.replace(reconciliation.withColumn("refreshed_on", F.lit(as_of)), run_id)
-    recon = recon_table.read()
+        dated = reconciliation.withColumn("refreshed_on", F.lit(as_of))
+        recon_table.replace_partitions(dated, {as_of.isoformat()}, run_id)
+    recon = recon_table.read(parts={as_of.isoformat()})
     recon.createOrReplaceTempView("collections_reconciliation")
     steps = [
         summary.select(F.lit("ingest").alias("step"), F.col("table_name").alias("name"), F.col("rows_written").alias("row_count")),

@@ -4,14 +4,16 @@ A snapshot table is a folder of Parquet data written by Spark plus a manifest
 that says which partition folders make up the current version:
 
     <root>/data/run=<write id>/<partition column>=<value>/part-*.parquet
-    <root>/_manifest/version=<n>/part-*.parquet   one row per live partition
+    <root>/_manifest/version=<n>/attempt=<id>/part-*.parquet   one row per live partition
 
 Writers never modify published files. They write new partition folders and then
 publish a new manifest version; readers always read the partitions listed by the
 latest complete manifest, so they see either the old or the new version of a
-partition, never a mix. Spark's commit protocol makes each manifest version
-visible only once its write job commits, and ``errorifexists`` makes two
-writers racing for the same version number fail instead of interleaving.
+partition, never a mix. Each attempt to publish a version has a folder of its own
+and its single file appears only when its write commits, so what a stopped attempt
+leaves behind blocks nobody. Of two writers that publish the same version, readers
+follow the one whose file was written first, and the other writer publishes once more
+on top of it.
 
 Superseded partition folders stay on storage until an operator's retention job
 removes them; nothing here deletes data.
@@ -79,9 +81,15 @@ class SnapshotTable:
         if self._summary_cache is None:
             try:
                 history = self.spark.read.schema(
-                    StructType([*MANIFEST_SCHEMA.fields, StructField("version", LongType())])
+                    StructType(
+                        [*MANIFEST_SCHEMA.fields, StructField("version", LongType()), StructField("attempt", StringType())]
+                    )
                 ).parquet(f"{self.root}/_manifest")
-                row = history.agg(F.max("version"), F.collect_set("run")).first()
+                written = F.struct(F.col("_metadata.file_modification_time").alias("written"), "attempt")
+                first = history.select("version", written.alias("by")).groupBy("version").agg(F.min("by").alias("by"))
+                published = first.select("version", "by.attempt")
+                followed = history.join(published, ["version", "attempt"])
+                row = followed.agg(F.max("version"), F.collect_set("run")).first()
                 self._summary_cache = (row[0], frozenset(row[1] or ()))
             except Exception as exc:  # no manifest written yet
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -95,7 +103,11 @@ class SnapshotTable:
             return []
         if version not in self._version_cache:
             path = f"{self.root}/_manifest/version={version}"
-            self._version_cache[version] = self.spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()
+            rows = self.spark.read.schema(
+                StructType([*MANIFEST_SCHEMA.fields, StructField("attempt", StringType())])
+            ).parquet(path).select("*", F.col("_metadata.file_modification_time").alias("written")).collect()
+            _, followed = min((row.written, row.attempt) for row in rows)
+            self._version_cache[version] = [row for row in rows if row.attempt == followed]
         return self._version_cache[version]
 
     def latest_version(self) -> int | None:
@@ -146,9 +158,11 @@ class SnapshotTable:
 
     # -- writing -----------------------------------------------------------------
 
-    def write_partitions(self, df: DataFrame, run: str) -> list[ManifestEntry]:
+    def write_partitions(self, df: DataFrame, run: str, single: bool = False) -> list[ManifestEntry]:
         """Write ``df`` partitioned by the partition column into a new run folder.
 
+        ``single`` says that all rows share one partition value, which then can't spread them over tasks.
+
         Returns one entry per partition that holds rows; nothing is published yet.
         The attempt suffix keeps a retried write from colliding with a stopped one.
         """
@@ -158,7 +172,7 @@ class SnapshotTable:
         # Rebalance by the partition column: adaptive execution groups each partition's
         # rows into few tasks and splits large ones at the advisory size, so a month
         # becomes a handful of right-sized files instead of one small file per task.
-        balanced = ordered.hint("rebalance", self.partition_column)
+        balanced = ordered.hint("rebalance", *[] if single else [self.partition_column])
         balanced.write.mode("errorifexists").partitionBy(self.partition_column).parquet(target)
         schema_json = json.dumps(df.schema.jsonValue())
         # Count what was actually stored, and take each partition's folder from its files.
@@ -175,17 +189,25 @@ class SnapshotTable:
         ]
         return entries
 
-    def publish(self, entries: list[ManifestEntry], run: str, schema: StructType) -> int:
-        """Publish ``entries`` as the next manifest version and return its number."""
-        latest = self.latest_version()
-        version = 0 if latest is None else latest + 1
-        rows = [(e.run, e.part, e.path, e.row_count, e.schema_json) for e in entries]
-        # a marker row without a path records the run and schema, so an empty version is readable
-        rows.append((run, None, None, 0, json.dumps(schema.jsonValue())))
-        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-        manifest.write.mode("errorifexists").parquet(f"{self.root}/_manifest/version={version}")
-        self._summary_cache = None
-        return version
+    def publish(self, entries: list[ManifestEntry], run: str, schema: StructType, replaced: set | None = None) -> int:
+        """Publish ``entries`` as the next manifest version and return its number.
+
+        With ``replaced``, partitions outside that set keep what is published at that moment.
+        """
+        while True:
+            self._summary_cache = None
+            latest = self.latest_version()
+            version, attempt = 0 if latest is None else latest + 1, uuid.uuid4().hex
+            kept = [] if replaced is None else [e for e in self.manifest() if e.part not in replaced]
+            rows = [(e.run, e.part, e.path, e.row_count, e.schema_json) for e in kept + entries]
+            # a marker row without a path records the run and schema, so an empty version is readable
+            rows.append((run, None, None, 0, json.dumps(schema.jsonValue())))
+            manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+            manifest.write.parquet(f"{self.root}/_manifest/version={version}/attempt={attempt}")
+            self._summary_cache = None
+            self._version_cache.clear()
+            if run in self.runs():
+                return version
 
     def replace(self, df: DataFrame, run: str) -> list[ManifestEntry]:
         """Write ``df`` as the complete new version of the table and publish it."""
@@ -200,8 +222,7 @@ class SnapshotTable:
         ``parts`` for which ``df`` has no rows is dropped from the table.
         ``df`` must only hold rows of partitions in ``parts``.
         """
-        new_entries = self.write_partitions(df, run)
-        kept = [e for e in self.manifest() if e.part not in parts]
-        self.publish(kept + new_entries, run, df.schema)
+        new_entries = self.write_partitions(df, run, single=len(parts) == 1)
+        self.publish(new_entries, run, df.schema, replaced=parts)
         return new_entries
 

@@ -24,12 +24,10 @@ from wardline.sources.schemas import SCHEMAS
 
 
 def receipt_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_filter: str | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Receipts files in the folder ``source`` as a stream (optionally only names matching ``file_filter``)."""
+    """Receipts files in the folder ``source`` as a stream."""
     reader = spark.readStream.schema(SCHEMAS["receipts"])
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -45,14 +43,13 @@ def stream_collection_lines(
     sink: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_filter: str | None = None,
 ) -> DataFrame:
     """Process every receipts file available now into the collections table at ``sink``.
 
     Re-running with the same ``checkpoint`` continues where the last run stopped.
     Returns the table as stored.
     """
-    receipts = receipt_stream(spark, receipts_source, max_files_per_trigger, file_filter)
+    receipts = receipt_stream(spark, receipts_source, max_files_per_trigger)
     rows = V.collection_lines(receipts, lookups, cashier_funds, staff, statements)
     query = (
         rows.writeStream.format("parquet")

@@ -24,11 +24,9 @@ from wardline.sources.schemas import SCHEMAS
 
 
 def visit_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_filter: str | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["visits"])
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -40,10 +38,9 @@ def stream_daily_visit_counts(
     store: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_filter: str | None = None,
 ) -> DataFrame:
     """Process every visits file available now and return the current daily counts."""
-    visits = visit_stream(spark, visits_source, max_files_per_trigger, file_filter)
+    visits = visit_stream(spark, visits_source, max_files_per_trigger)
     counters = (
         visits.select(F.col("visit_date").cast("date").alias("date_key"), "section_id", "patient_id")
         .groupBy("date_key", "section_id", "patient_id")

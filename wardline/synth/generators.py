@@ -1,13 +1,9 @@
-"""Scale-out jobs that build stand-in hospital tables from existing ones.
+"""Stand-in event tables for tests, demos and load trials, built on existing tables.
 
-Every generated row comes from the rows of a given table (one or more per
-patient, statement or bed), so the output grows with the input and is spread
-over the same partitions. Every random attribute is a keyed draw on the row's
-id and a seed, so the same seed gives the same rows on any cluster size,
-partitioning or task retry.
-
-Small fixed tables (staff, beds, cashier assignments) are numbered once and
-looked up by a drawn index; their size is promised not to grow with the data.
+Every generated value is a hash of the seed, a label and the row's id, so a table
+comes out the same on any cluster and after any retry. Sizes and shares are
+arguments; doctors, beds and funds are rows of the given tables, so all references
+resolve.
 """
 
 from __future__ import annotations
@@ -15,362 +11,226 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import rules as R
-from wardline.functions.draws import keyed_draw, keyed_fraction, skewed_key, weighted_choice
-from wardline.operators.joins import attach_encounter
+from wardline.functions.draws import keyed_fraction
+from wardline.functions.rules import DEFAULT_AS_OF
 
 
 @dataclass(frozen=True)
 class SynthConfig:
-    """Seed, reporting date and the covered period of generated encounters."""
-
-    seed: int = 42
-    as_of: dt.date = R.DEFAULT_AS_OF
-    history_days: int = 1096
-
-
-# Syllables that names are composed from (two or three per name part).
-NAME_SYLLABLES = ("ka", "ri", "mo", "sa", "le", "na", "ta", "do", "ha", "mi", "ra", "zu", "fe", "lo", "be", "ni")
-
-
-def _name_part(key: Column, salt: str, seed: int) -> Column:
-    syllables = F.array(*[F.lit(x) for x in NAME_SYLLABLES])
-    n = len(NAME_SYLLABLES)
-
-    def pick(i: int) -> Column:
-        return F.element_at(syllables, (keyed_draw(key, f"{salt}{i}", n, seed) + 1).cast("int"))
+    """What all generators share: the seed, the reporting date and how far back events reach."""
 
-    three = keyed_draw(key, f"{salt}len", 2, seed) == 1
-    word = F.concat(pick(1), pick(2), F.when(three, pick(3)).otherwise(F.lit("")))
-    return F.initcap(word)
+    seed: int = 7
+    as_of: dt.date = DEFAULT_AS_OF
+    history_days: int = 730
+    insured_share: float = 0.5
 
 
-def synth_dimensions(spark: SparkSession, cfg: SynthConfig = SynthConfig(), doctors: int = 40) -> dict[str, DataFrame]:
-    """The small lookup tables of a stand-in hospital, built by arithmetic on row numbers.
+def _pick(pool: DataFrame, position: Column) -> Column:
+    """The row of a small table at a relative position in [0, 1), in id order.
 
-    Sections 1-4 are services, 5-18 clinics, 19-22 inpatient floors and 23
-    administration; doctor ``d`` works in clinic ``5 + (d - 1) % 14``; cashiers
-    1001-1005 hold five assignments over four funds (fund 1 has two cashiers);
-    30 rooms in four ward classes hold 60 beds, two per room, fifteen per floor.
+    The pool is a hospital's staff, beds or funds and travels as one array value.
     """
-    groups = [("SECTION", 23), ("COUNTRY", 13), ("HEAR_US", 6), ("PAYER", 8), ("FUND", 4), ("CLASS", 4)]
-    parts = []
-    offset = 0
-    for group, count in groups:
-        parts.append(
-            spark.range(1, count + 1).select(
-                (F.col("id") + offset).alias("lookup_id"),
-                F.lit(group).alias("group_code"),
-                F.col("id").alias("code"),
-                F.format_string(f"{group.title()} %02d", F.col("id")).alias("title"),
-                F.lit(None).cast("string").alias("foreign_title"),
-                F.lit(True).alias("is_active"),
-            )
-        )
-        offset += count
-    lookups = parts[0]
-    for p in parts[1:]:
-        lookups = lookups.unionByName(p)
-    doctor_rows = spark.range(1, doctors + 1).select(
-        "id",
-        F.concat(F.lit("Dr. "), _name_part(F.col("id"), "doc", cfg.seed)).alias("full_name"),
-        (F.lit(5) + (F.col("id") - 1) % 14).alias("section_id"),
-        F.lit("Doctor").alias("staff_type"),
-        (F.col("id") <= 20).alias("is_resource"),
-    )
-    cashier_rows = spark.range(1001, 1006).select(
-        "id",
-        _name_part(F.col("id"), "cashier", cfg.seed).alias("full_name"),
-        F.lit(23).cast("bigint").alias("section_id"),
-        F.lit("Cashier").alias("staff_type"),
-        F.lit(False).alias("is_resource"),
-    )
-    cashier_funds = spark.range(1, 6).select(
-        "id",
-        F.when(F.col("id") <= 2, F.lit(1)).otherwise(F.col("id") - 1).cast("bigint").alias("fund_id"),
-        (F.col("id") + 1000).alias("staff_id"),
-    )
-    room = 1 + F.floor((F.col("id") - 1) / 2)
-    ward_class = F.when(room <= 4, 1).when(room <= 12, 2).when(room <= 22, 3).otherwise(4)
-    beds = spark.range(1, 61).select(
-        "id",
-        F.format_string("B%03d", F.col("id")).alias("code"),
-        room.cast("bigint").alias("room_id"),
-        F.format_string("R%03d", room.cast("int")).alias("room_code"),
-        ward_class.cast("bigint").alias("class_id"),
-        (F.lit(19) + F.floor((F.col("id") - 1) / 15)).cast("bigint").alias("section_id"),
-        F.lit(1).alias("status"),
-        F.lit(None).cast("bigint").alias("patient_id"),
-        F.lit(None).cast("bigint").alias("admission_id"),
-    )
-    return {
-        "lookups": lookups,
-        "staff": doctor_rows.unionByName(cashier_rows),
-        "cashier_funds": cashier_funds,
-        "beds": beds,
-    }
-
+    rows = pool.agg(F.sort_array(F.collect_list(F.struct("id", *[c for c in pool.columns if c != "id"])))).scalar()
+    return F.get(rows, F.floor(position * F.size(rows)).cast("int"))
 
-def synth_patients(spark: SparkSession, rows: int, cfg: SynthConfig = SynthConfig()) -> DataFrame:
-    """``rows`` stand-in patients from ``spark.range``, spread over the cluster.
 
-    52% female; ages in bands of 20/30/25/15/10% starting at 1, 18, 35, 50 and
-    65 years; 70% of nationality 1 and the rest 2-13; 30% without an acquisition
-    source, the rest 1-6; registered up to 539 days before the reporting date.
-    """
-    ids = spark.range(1, rows + 1)
-    key = F.col("id")
-    band_start = weighted_choice(keyed_fraction(key, "band", cfg.seed), [(1, 0.2), (18, 0.3), (35, 0.25), (50, 0.15), (65, 0.1)], 1.0)
-    band_width = F.when(band_start == 1, 17).when(band_start == 18, 17).when(band_start == 35, 15).when(band_start == 50, 15).otherwise(26)
-    years = band_start + keyed_draw(key, "years", 1_000_000, cfg.seed) % band_width
-    birth = F.date_sub(F.add_months(F.lit(cfg.as_of), (-12 * years).cast("int")), keyed_draw(key, "days", 365, cfg.seed).cast("int"))
-    registered = F.date_sub(F.lit(cfg.as_of), keyed_draw(key, "registered", 540, cfg.seed).cast("int"))
-    return ids.select(
-        "id",
-        F.concat(_name_part(key, "first", cfg.seed), F.lit(" "), _name_part(key, "last", cfg.seed)).alias("full_name"),
-        F.when(keyed_fraction(key, "gender", cfg.seed) < 0.52, F.lit(2)).otherwise(F.lit(1)).alias("gender_id"),
-        birth.alias("birth_date"),
-        F.when(keyed_fraction(key, "nation", cfg.seed) < 0.7, F.lit(1)).otherwise(keyed_draw(key, "nation2", 12, cfg.seed) + 2).cast("bigint").alias("nationality_id"),
-        F.when(keyed_fraction(key, "source", cfg.seed) < 0.3, F.lit(None)).otherwise(keyed_draw(key, "source2", 6, cfg.seed) + 1).cast("bigint").alias("hear_us"),
-        _timestamp_on(registered, (keyed_draw(key, "hour", 10, cfg.seed) + 8).cast("int"), keyed_draw(key, "minute", 60, cfg.seed).cast("int")).alias("created_date"),
+def _repeated(owners: DataFrame, mean: float, label: str, cfg: SynthConfig) -> DataFrame:
+    """About ``mean`` rows per distinct owner id, each with an ``id`` of its own."""
+    most = int(mean) + 1
+    return (
+        owners.filter("id is not null")
+        .dropDuplicates(["id"])
+        .withColumnRenamed("id", "owner_id")
+        .withColumn("nth", F.explode(F.sequence(F.lit(1), F.lit(most))))
+        .filter(F.col("nth") <= F.floor(mean + keyed_fraction(F.col("owner_id"), f"{label} count", cfg.seed)))
+        .withColumn("id", F.col("owner_id") * most + F.col("nth"))
     )
 
 
-def _numbered(df: DataFrame, order: str, index: str = "_idx") -> DataFrame:
-    """Number the rows of a small fixed table 0..n-1 in ``order``."""
-    return df.withColumn(index, F.row_number().over(Window.orderBy(order)) - 1)
+def _moment(day: Column, draw: Column) -> Column:
+    """A time of day between 8:00 and 18:00."""
+    minutes = (480 + draw * 600).cast("int")
+    return day.cast("timestamp_ntz") + F.make_dt_interval(mins=minutes)
 
 
-def _timestamp_on(day: Column, hour: Column, minute: Column) -> Column:
-    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0))
+def _doctors(staff: DataFrame) -> DataFrame:
+    return staff.filter(F.lower(F.trim("staff_type")) == "doctor").select("id", "section_id", "is_resource")
 
 
-def synth_visits(patients: DataFrame, staff: DataFrame, cfg: SynthConfig = SynthConfig()) -> DataFrame:
-    """Outpatient visits: 0-3 per patient, a skewed doctor mix, section following the doctor.
+def synth_visits(
+    patients: DataFrame, staff: DataFrame, visits_per_patient: float = 2.0, doctor_skew: float = 6.0,
+    cfg: SynthConfig = SynthConfig(),
+) -> DataFrame:
+    """Outpatient visits in the section of their doctor.
 
-    About 60% of visits go to the first eight doctors. 55% are insured, 95% closed;
-    visit times fall in office hours (08:00-17:59) over the covered period.
+    ``visits_per_patient`` sets the size. With ``doctor_skew`` s the first fraction f of doctors
+    takes the share f**(1/s) of all visits; 1 spreads them evenly.
     """
-    doctors = _numbered(
-        staff.where(F.lower(F.col("staff_type")) == "doctor").select(
-            F.col("id").alias("doctor_id"), F.col("section_id")
-        ),
-        "doctor_id",
-    )
-    n_doctors = doctors.count()
-    per_patient = keyed_draw(F.col("id"), "visits", 4, cfg.seed)
-    rows = patients.select(
-        F.col("id").alias("patient_id"), F.explode(F.sequence(F.lit(1), per_patient)).alias("k")
-    ).where(per_patient > 0)
-    rows = rows.withColumn("id", F.col("patient_id") * 4 + F.col("k"))
-    doctor_idx = skewed_key(F.col("id"), n_doctors, min(8, n_doctors), 0.6, cfg.seed, "doctor") - 1
-    day = F.date_sub(F.lit(cfg.as_of), (keyed_draw(F.col("id"), "day", cfg.history_days, cfg.seed) + 1).cast("int"))
-    visits = rows.withColumn("_idx", doctor_idx).join(doctors, "_idx", "left")
-    return visits.select(
+
+    def draw(label: str) -> Column:
+        return keyed_fraction(F.col("id"), f"visit {label}", cfg.seed)
+
+    rows = _repeated(patients.select("id"), visits_per_patient, "visit", cfg)
+    age = (draw("day") * cfg.history_days).cast("int")
+    return rows.withColumn("doctor", _pick(_doctors(staff), F.pow(draw("doctor"), F.lit(doctor_skew)))).select(
         "id",
-        "patient_id",
-        "section_id",
-        "doctor_id",
-        weighted_choice(keyed_fraction(F.col("id"), "dealing", cfg.seed), [(1, 0.55), (2, 0.45)], 1.0)
-        .cast("int")
-        .alias("dealing_type"),
-        weighted_choice(keyed_fraction(F.col("id"), "status", cfg.seed), [(2, 0.95), (1, 0.05)], 1.0)
-        .cast("int")
-        .alias("status"),
-        _timestamp_on(
-            day,
-            (keyed_draw(F.col("id"), "hour", 10, cfg.seed) + 8).cast("int"),
-            keyed_draw(F.col("id"), "minute", 60, cfg.seed).cast("int"),
-        ).alias("visit_date"),
+        F.col("owner_id").alias("patient_id"),
+        F.col("doctor.section_id").alias("section_id"),
+        F.col("doctor.id").alias("doctor_id"),
+        F.when(draw("payer") < cfg.insured_share, 1).otherwise(2).alias("dealing_type"),
+        F.when(age == 0, 1).otherwise(2).alias("status"),
+        _moment(F.date_sub(F.lit(cfg.as_of), age + 1), draw("time")).alias("visit_date"),
     )
 
 
-def synth_admissions(patients: DataFrame, beds: DataFrame, cfg: SynthConfig = SynthConfig()) -> DataFrame:
-    """Inpatient stays for about a quarter of patients, on any bed, dates agreeing with status.
+def synth_admissions(
+    patients: DataFrame, beds: DataFrame, staff: DataFrame, admissions_per_patient: float = 0.3,
+    longest_stay_days: int = 21, canceled_share: float = 0.05, cfg: SynthConfig = SynthConfig(),
+) -> DataFrame:
+    """Inpatient stays on the given beds, in the bed's section.
 
-    80% are finally discharged after 1-14 days, 5% canceled (discharged at
-    admission), 15% still in hospital (status 1-4, admitted 0-11 days before the
-    reporting date, no discharge). The section follows the bed.
+    A stay whose end lies past the reporting date is still open and has no discharge; a
+    canceled one ends when it begins; all others are finally discharged.
     """
-    numbered_beds = _numbered(beds.select(F.col("id").alias("bed_id"), "section_id"), "bed_id")
-    n_beds = numbered_beds.count()
-    chosen = patients.where(keyed_fraction(F.col("id"), "admitted", cfg.seed) < 0.28).select(
-        F.col("id").alias("id"), F.col("id").alias("patient_id")
-    )
-    kind = weighted_choice(
-        keyed_fraction(F.col("id"), "kind", cfg.seed), [("discharged", 0.80), ("canceled", 0.05), ("active", 0.15)], 1.0
-    )
-    old_day = F.date_sub(F.lit(cfg.as_of), (keyed_draw(F.col("id"), "day", cfg.history_days - 30, cfg.seed) + 30).cast("int"))
-    recent_day = F.date_sub(F.lit(cfg.as_of), keyed_draw(F.col("id"), "recent", 12, cfg.seed).cast("int"))
-    hour = (keyed_draw(F.col("id"), "hour", 24, cfg.seed)).cast("int")
-    stays = chosen.withColumn("_kind", kind).withColumn(
-        "_idx", keyed_draw(F.col("id"), "bed", n_beds, cfg.seed)
-    ).join(numbered_beds, "_idx", "left")
-    admitted = _timestamp_on(F.when(F.col("_kind") == "active", recent_day).otherwise(old_day), hour, F.lit(0))
-    length = (keyed_draw(F.col("id"), "los", 14, cfg.seed) + 1).cast("int")
-    return stays.select(
+
+    def draw(label: str) -> Column:
+        return keyed_fraction(F.col("id"), f"admission {label}", cfg.seed)
+
+    rows = _repeated(patients.select("id"), admissions_per_patient, "admission", cfg).withColumns(
+        {
+            "bed": _pick(beds.select("id", "section_id"), draw("bed")),
+            "doctor": _pick(_doctors(staff), draw("doctor")),
+            "start": _moment(F.date_sub(F.lit(cfg.as_of), 1 + (draw("day") * cfg.history_days).cast("int")), draw("time")),
+        }
+    )
+    # squaring makes short stays the most common
+    days = 1 + (F.pow(draw("stay"), F.lit(2)) * longest_stay_days).cast("int")
+    end = F.col("start") + F.make_dt_interval(days=days)
+    canceled = draw("canceled") < canceled_share
+    still_in = end >= F.lit(cfg.as_of).cast("timestamp_ntz")
+    return rows.select(
         "id",
-        "patient_id",
-        "section_id",
-        "bed_id",
-        (keyed_draw(F.col("id"), "doctor", 40, cfg.seed) + 1).alias("admission_doctor"),
-        weighted_choice(keyed_fraction(F.col("id"), "dealing", cfg.seed), [(1, 0.45), (2, 0.55)], 1.0)
-        .cast("int")
-        .alias("dealing_type"),
-        F.when(F.col("_kind") == "discharged", F.lit(5))
-        .when(F.col("_kind") == "canceled", F.lit(6))
-        .otherwise((keyed_draw(F.col("id"), "active", 4, cfg.seed) + 1).cast("int"))
-        .cast("int")
-        .alias("status"),
-        admitted.alias("admission_date"),
-        F.when(F.col("_kind") == "discharged", F.timestamp_add("DAY", length, admitted))
-        .when(F.col("_kind") == "canceled", admitted)
-        .alias("discharge_date"),
+        F.col("owner_id").alias("patient_id"),
+        F.col("bed.section_id").alias("section_id"),
+        F.col("bed.id").alias("bed_id"),
+        F.col("doctor.id").alias("admission_doctor"),
+        F.when(draw("payer") < cfg.insured_share, 1).otherwise(2).alias("dealing_type"),
+        F.when(canceled, 6).when(still_in, 1 + (draw("step") * 4).cast("int")).otherwise(5).alias("status"),
+        F.col("start").alias("admission_date"),
+        F.when(canceled, F.col("start")).when(~still_in, end).alias("discharge_date"),
     )
 
 
 def synth_bill_lines(
-    statements: DataFrame, visits: DataFrame, admissions: DataFrame, cfg: SynthConfig = SynthConfig()
+    statements: DataFrame, visits: DataFrame, admissions: DataFrame, lines_per_statement: float = 4.0,
+    price_range: tuple[int, int] = (20, 900), discounted_share: float = 0.2, n_services: int = 200, n_payers: int = 8,
+    cfg: SynthConfig = SynthConfig(),
 ) -> DataFrame:
-    """Service lines on given statements, attributed to the statement's encounter.
+    """Service lines on the given statements, by the doctor and section of their encounter.
 
-    Outpatient statements get 0-4 lines priced 5-150, inpatient ones 0-18 priced
-    20-400. On insured encounters 80% of lines are paid by an insurer (1-8);
-    12% of lines carry a 10% discount. Line ids are ``statement id * 100 + n``.
+    On insured encounters the insurer pays most lines and the patient the rest.
     """
-    stmts = attach_encounter(
-        statements.select(
-            F.col("id").alias("statement_id"),
-            "patient_id",
-            "patient_type_id",
-            "encounter_id",
-            F.col("created_date").alias("st_created"),
-        ),
-        visits,
-        admissions,
-        "patient_type_id",
-        "encounter_id",
-        ["doctor_id", "section_id", "dealing_type"],
-    )
-    ipd = F.col("patient_type_id") == R.INPATIENT
-    n_lines = F.when(ipd, keyed_draw(F.col("statement_id"), "lines", 19, cfg.seed)).otherwise(
-        keyed_draw(F.col("statement_id"), "lines", 5, cfg.seed)
-    )
-    lines = stmts.where(n_lines > 0).select("*", F.explode(F.sequence(F.lit(1), n_lines.cast("int"))).alias("k"))
-    lines = lines.withColumn("id", F.col("statement_id") * 100 + F.col("k"))
-    price_cents = F.when(ipd, keyed_draw(F.col("id"), "price", 38001, cfg.seed) + 2000).otherwise(
-        keyed_draw(F.col("id"), "price", 14501, cfg.seed) + 500
+
+    def draw(label: str) -> Column:
+        return keyed_fraction(F.col("id"), f"line {label}", cfg.seed)
+
+    encounters = visits.select(
+        F.lit(2).alias("patient_type_id"), F.col("id").alias("encounter_id"), F.col("doctor_id").alias("staff_id"),
+        "section_id", "dealing_type",
+    ).unionByName(
+        admissions.select(
+            F.lit(1).alias("patient_type_id"), F.col("id").alias("encounter_id"),
+            F.col("admission_doctor").alias("staff_id"), "section_id", "dealing_type",
+        )
     )
-    net = (price_cents.cast("decimal(12,0)") / 100).cast("decimal(12,2)")
-    insured_payer = F.when(
-        (F.col("enc_dealing_type") == 1) & (keyed_fraction(F.col("id"), "payer", cfg.seed) < 0.8),
-        keyed_draw(F.col("id"), "insurer", 8, cfg.seed) + 1,
+    bills = statements.select("id", "patient_type_id", "encounter_id", "patient_id", "created_date")
+    rows = _repeated(bills, lines_per_statement, "line", cfg).join(
+        encounters.dropDuplicates(["patient_type_id", "encounter_id"]), ["patient_type_id", "encounter_id"], "left"
     )
-    discounted = keyed_fraction(F.col("id"), "discount", cfg.seed) < 0.12
-    created = F.timestamp_add("HOUR", keyed_draw(F.col("id"), "posted", 48, cfg.seed).cast("int"), F.col("st_created"))
-    return lines.select(
+    low, high = price_range
+    price = F.round(low + draw("price") * (high - low), 2)
+    by_insurer = (F.col("dealing_type") == 1) & (draw("who pays") < 0.8)
+    return rows.select(
         "id",
-        "statement_id",
-        "encounter_id",
-        "patient_id",
-        F.col("enc_doctor_id").alias("staff_id"),
-        F.col("enc_section_id").alias("section_id"),
-        (skewed_key(F.col("id"), 500, 20, 0.5, cfg.seed, "action")).alias("action_id"),
-        insured_payer.cast("bigint").alias("payer_id"),
-        net.alias("net_amount"),
-        F.when(discounted, F.round(net * F.lit(0.1), 2)).otherwise(F.lit(0)).cast("decimal(12,2)").alias("discount_amt"),
-        F.lit(1).alias("status"),
-        created.alias("created_date"),
-        created.alias("updated_at"),
+        F.col("owner_id").alias("statement_id"),
+        "encounter_id", "patient_id", "staff_id", "section_id",
+        (1 + F.pow(draw("service"), F.lit(2)) * n_services).cast("bigint").alias("action_id"),
+        F.when(by_insurer, 1 + (draw("insurer") * n_payers).cast("bigint")).alias("payer_id"),
+        price.alias("net_amount"),
+        F.when(draw("discounted") < discounted_share, F.round(price * draw("discount") / 4, 2)).otherwise(0).alias(
+            "discount_amt"
+        ),
+        F.when(draw("void") < 0.02, 2).otherwise(1).alias("status"),
+        "created_date",
+        F.col("created_date").alias("updated_at"),
         F.lit(None).cast("string").alias("note"),
     )
 
 
 def synth_receipts(
-    statements: DataFrame,
-    bill_lines: DataFrame,
-    cashier_funds: DataFrame,
-    cfg: SynthConfig = SynthConfig(),
+    statements: DataFrame, bill_lines: DataFrame, cashier_funds: DataFrame, unpaid_share: float = 0.15,
+    refunded_share: float = 0.03, cfg: SynthConfig = SynthConfig(),
 ) -> DataFrame:
-    """Receipts sized from what each outpatient statement's patient owes.
+    """Receipts over what each statement's patient owes: the active lines that no insurer pays.
 
-    About 55% of outpatient statements get one receipt of 50-100% (in steps of
-    10%) of the patient-owed amount (40.00 when nothing is owed); 85% are
-    payments, 5% refunds, 10% down payments; 55% cash and 15% each other method.
-    The cashier assignment is drawn and the fund follows it; receipts are
-    stamped two hours after the statement was created.
+    Most statements are paid in full, ``unpaid_share`` of them not at all, and
+    ``refunded_share`` of the payments are followed by a refund of the same amount.
     """
-    from wardline.plans.derive import patient_owed
 
-    owed = patient_owed(statements, bill_lines, lines_are_current=False)
-    assignments = _numbered(
-        cashier_funds.select(F.col("id").alias("cashier_id"), "fund_id"), "cashier_id"
-    )
-    n_assign = assignments.count()
-    opd = statements.where(F.col("patient_type_id") == R.OUTPATIENT).select(
-        F.col("id").alias("statement_id"), "created_date"
-    )
-    paid = opd.where(keyed_fraction(F.col("statement_id"), "paid", cfg.seed) < 0.55).join(
-        owed.withColumnRenamed("statement_id", "_sid"), F.col("statement_id") == F.col("_sid"), "left"
-    )
-    u = keyed_draw(F.col("statement_id"), "receipt", 100, cfg.seed)
-    factor = ((u % 6) + 5).cast("decimal(3,0)") / 10
-    base_amount = F.coalesce(F.col("owed"), F.lit(40).cast("decimal(22,2)"))
-    rows = paid.withColumn("_idx", keyed_draw(F.col("statement_id"), "cashier", n_assign, cfg.seed)).join(
-        assignments, "_idx", "left"
-    )
-    return rows.select(
-        F.col("statement_id").alias("id"),
-        "statement_id",
-        F.round(base_amount * factor, 2).cast("decimal(12,2)").alias("amount"),
-        weighted_choice(keyed_fraction(F.col("statement_id"), "code", cfg.seed), [(1, 0.85), (2, 0.05), (4, 0.10)], 1.0)
-        .cast("int")
-        .alias("payment_code"),
-        weighted_choice(u.cast("double") / 100, [(1, 0.55), (2, 0.15), (3, 0.15), (4, 0.15)], 1.0)
-        .cast("int")
-        .alias("payment_type"),
-        "fund_id",
-        "cashier_id",
-        F.lit(1).alias("status"),
-        F.timestamp_add("HOUR", F.lit(2), F.col("created_date")).alias("created_date"),
+    def draw(label: str) -> Column:
+        return keyed_fraction(F.col("statement_id"), f"receipt {label}", cfg.seed)
+
+    owed = (
+        bill_lines.filter((F.col("status") == 1) & (F.coalesce("payer_id", F.lit(0)) == 0))
+        .groupBy("statement_id")
+        .agg(F.sum(F.col("net_amount") - F.coalesce("discount_amt", F.lit(0))).alias("amount"))
+        .filter("amount > 0")
+    )
+    bills = statements.select(F.col("id").alias("statement_id"), "created_date").dropDuplicates(["statement_id"])
+    codes = F.when(draw("refund") < refunded_share, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
+    return (
+        bills.join(owed, "statement_id")
+        .filter(draw("unpaid") >= unpaid_share)
+        .withColumn("cashier", _pick(cashier_funds.select("id", "fund_id"), draw("cashier")))
+        .withColumn("payment_code", F.explode(codes))
+        .select(
+            (2 * F.col("statement_id") + F.col("payment_code")).alias("id"),
+            "statement_id", "amount", "payment_code",
+            (1 + F.pow(draw("method"), F.lit(2)) * 4).cast("int").alias("payment_type"),
+            F.col("cashier.fund_id").alias("fund_id"),
+            F.col("cashier.id").alias("cashier_id"),
+            F.lit(1).alias("status"),
+            (F.col("created_date") + F.make_dt_interval(days=F.col("payment_code") - 1, mins=F.lit(30))).alias("created_date"),
+        )
     )
 
 
-def synth_appointments(patients: DataFrame, staff: DataFrame, cfg: SynthConfig = SynthConfig()) -> DataFrame:
-    """Past and future bookings: 0-2 per patient with a bookable doctor.
+def synth_appointments(
+    patients: DataFrame, staff: DataFrame, appointments_per_patient: float = 1.0, days_ahead: int = 30,
+    missed_share: float = 0.2, cfg: SynthConfig = SynthConfig(),
+) -> DataFrame:
+    """Bookings with bookable doctors on both sides of the reporting date.
 
-    Dates run from 180 days before to 29 days after the reporting date during
-    office hours. Future bookings are 60% booked and 40% confirmed; past ones are
-    62% completed, 13% seen, 13% cancelled and 12% no-shows. The gender is
-    copied from the patient.
+    Future ones are booked or confirmed; past ones were completed or seen, or missed
+    (cancelled or no-show) by ``missed_share``. The gender is the patient's.
     """
-    resources = _numbered(staff.where(F.col("is_resource")).select(F.col("id").alias("resource_id")), "resource_id")
-    n_res = resources.count()
-    per_patient = keyed_draw(F.col("id"), "bookings", 3, cfg.seed)
-    rows = patients.select(
-        F.col("id").alias("patient_id"),
-        "gender_id",
-        F.explode(F.sequence(F.lit(1), per_patient.cast("int"))).alias("k"),
-    ).where(per_patient > 0)
-    rows = rows.withColumn("id", F.col("patient_id") * 3 + F.col("k"))
-    offset = keyed_draw(F.col("id"), "day", 210, cfg.seed) - 180
-    day = F.date_add(F.lit(cfg.as_of), offset.cast("int"))
-    u = keyed_fraction(F.col("id"), "status", cfg.seed)
-    future = weighted_choice(u, [(1, 0.6), (2, 0.4)], 1.0)
-    past = weighted_choice(u, [(3, 0.62), (6, 0.13), (4, 0.13), (5, 0.12)], 1.0)
-    with_res = rows.withColumn("_idx", keyed_draw(F.col("id"), "resource", n_res, cfg.seed)).join(resources, "_idx", "left")
-    return with_res.select(
+
+    def draw(label: str) -> Column:
+        return keyed_fraction(F.col("id"), f"appointment {label}", cfg.seed)
+
+    resources = _doctors(staff).filter("is_resource")
+    ahead = (draw("day") * 7 * days_ahead).cast("int") - 6 * days_ahead
+    past = F.when(draw("missed") < missed_share, F.when(draw("how") < 0.5, 4).otherwise(5)).otherwise(
+        F.when(draw("how") < 0.5, 3).otherwise(6)
+    )
+    return _repeated(patients.select("id", "gender_id"), appointments_per_patient, "appointment", cfg).select(
         "id",
-        "patient_id",
-        "resource_id",
+        F.col("owner_id").alias("patient_id"),
+        _pick(resources, draw("doctor"))["id"].alias("resource_id"),
         "gender_id",
-        F.when(day >= F.lit(cfg.as_of), future).otherwise(past).cast("int").alias("status"),
-        _timestamp_on(
-            day,
-            (keyed_draw(F.col("id"), "hour", 9, cfg.seed) + 8).cast("int"),
-            keyed_draw(F.col("id"), "minute", 60, cfg.seed).cast("int"),
-        ).alias("date"),
+        F.when(ahead >= 0, F.when(draw("how") < 0.5, 1).otherwise(2)).otherwise(past).alias("status"),
+        _moment(F.date_add(F.lit(cfg.as_of), ahead), draw("time")).alias("date"),
     )
