@@ -25,7 +25,7 @@ THRESHOLDS = (
     ("word_length", "chars_per_word", 2.0, 15.0),
     ("symbols", "symbols_per_word", None, 0.1),
     ("stop_words", "stop_word_share", 0.02, None),
-    ("repeated_lines", "repeated_line_share", None, 0.3),
+    ("repeated_lines", "repeated_line_share", None, 0.6),
     ("bullet_lines", "bullet_line_share", None, 0.9),
     ("ellipsis_lines", "ellipsis_line_share", None, 0.3),
 )
@@ -107,21 +107,29 @@ def judge(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     their names never clash with the counts.
     """
     text = F.col("document.text")
-    counted = documents.select(F.struct("*").alias("document")).select(
-        "document",
-        _word_counts(text).alias("_words"),
-        _line_counts(text).alias("_lines"),
-        F.length(F.regexp_replace(text_or_empty(text), r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
+    n_symbols = F.length(F.regexp_replace(text_or_empty(text), r"[^#*$%&|<>]+", "")).cast("bigint")
+    # one expression from text to verdict, so that a filter on the verdict counts each text once
+    judged = bind(
+        _word_counts(text),
+        lambda words_: bind(
+            _line_counts(text), lambda lines_: bind(n_symbols, lambda n: _verdict(words_, lines_, n, thresholds))
+        ),
+    )
+    return documents.select(F.struct("*").alias("document")).select("document", judged.alias("_judged")).select(
+        "document", "_judged.*"
     )
-    measured = counted.select("document", "_words.*", "_lines.*", "n_symbols")
-    per_word, per_line = F.col("n_words"), F.greatest(F.col("n_lines"), F.lit(1))
+
+
+def _verdict(word_counts: Column, line_counts: Column, n_symbols: Column, thresholds) -> Column:
+    """Counts, broken rules and verdict of one text."""
+    n_words, n_lines = word_counts["n_words"], F.greatest(line_counts["n_lines"], F.lit(1))
     ratios = {
-        "chars_per_word": F.col("word_chars") / per_word,
-        "symbols_per_word": F.col("n_symbols") / per_word,
-        "stop_word_share": F.col("n_stop_words") / per_word,
-        "repeated_line_share": F.col("n_dup_lines") / per_line,
-        "bullet_line_share": F.col("n_bullet_lines") / per_line,
-        "ellipsis_line_share": F.col("n_ellipsis_lines") / per_line,
+        "chars_per_word": F.try_divide(word_counts["word_chars"], n_words),
+        "symbols_per_word": F.try_divide(n_symbols, n_words),
+        "stop_word_share": F.try_divide(word_counts["n_stop_words"], n_words),
+        "repeated_line_share": line_counts["n_dup_lines"] / n_lines,
+        "bullet_line_share": line_counts["n_bullet_lines"] / n_lines,
+        "ellipsis_line_share": line_counts["n_ellipsis_lines"] / n_lines,
     }
     broken = []
     for rule, ratio, least, most in thresholds:
@@ -130,13 +138,20 @@ def judge(documents: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
             outside = outside | (ratios[ratio] < least)
         if most is not None:
             outside = outside | (ratios[ratio] > most)
-        broken.append(F.when((F.col("n_words") > 0) & outside, F.lit(rule)))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_WORDS_PERCENT * F.col("n_words")
+        broken.append(F.when((n_words > 0) & outside, F.lit(rule)))
+    failed_rules = F.array_compact(F.array(*broken))
+    base_failed = (n_words < MIN_WORDS) | (
+        100 * word_counts["n_repeat_words"] > MAX_REPEATED_WORDS_PERCENT * n_words
+    )
+    counts = [word_counts[c].alias(c) for c in ("n_words", "word_chars", "n_stop_words", "n_repeat_words")]
+    return F.struct(
+        *counts,
+        line_counts["n_dup_lines"].alias("n_dup_lines"),
+        n_symbols.alias("n_symbols"),
+        base_failed.alias("base_failed"),
+        failed_rules.alias("failed_rules"),
+        (~base_failed & (F.size(failed_rules) == 0)).alias("kept"),
     )
-    return measured.select(
-        "*", base_failed.alias("base_failed"), F.array_compact(F.array(*broken)).alias("failed_rules")
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
