@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wardline.llm import near_copies
 from wardline.llm.archives import read_records, write_archives
 from wardline.llm.chat import rotate_perspectives
 from wardline.llm.exact_copies import find_copies
@@ -94,23 +95,43 @@ def test_repeated_strings_match_brute_force(documents, no_documents, rows):
     assert drop_repeated_strings(no_documents).count() == 0
 
 
-def test_near_copies_match_brute_force(documents, no_documents, rows):
+def near_copies_by_brute_force(rows) -> Counter:
+    """(doc_id, size of the set, component) where texts share 85 percent of their three-word shingles."""
     sets = []
     for _, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").replace("T", "t"))
         sets.append({tuple(words[k : k + 3]) for k in range(max(1, len(words) - 2))} if words else set())
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if x and 100 * len(x & y) >= 85 * len(x | y)]
     root = list(range(len(rows)))
     for _ in rows:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and 100 * len(x & y) >= 85 * len(x | y):
-                    root[a] = root[b] = min(root[a], root[b])
-    wanted = Counter((rows[k][0], len(sets[k]), rows[root[k]][0]) for k in range(len(rows)))
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return Counter((rows[k][0], len(sets[k]), rows[root[k]][0]) for k in range(len(rows)))
+
+
+def test_near_copies_match_brute_force(documents, no_documents, rows):
     found = group_near_copies(documents, 3, 85).select("doc_id", "n_shingles", "component_id")
-    assert Counter(map(tuple, found.collect())) == wanted
+    assert Counter(map(tuple, found.collect())) == near_copies_by_brute_force(rows)
     assert group_near_copies(no_documents).count() == 0
 
 
+def test_near_copies_in_large_bands_do_not_depend_on_pivots(spark, monkeypatch):
+    """Families of texts that drift apart: many share a band, but only neighbours are near copies."""
+    monkeypatch.setattr(near_copies, "PIVOTS", 1)
+    monkeypatch.setattr(near_copies, "BLOCK_CLASSES", 4)
+    rng, rows = random.Random(8), []
+    for _ in range(3):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        for _ in range(16):
+            rows.append((len(rows), " ".join(words)))
+            for at in rng.sample(range(300), rng.choice([4, 7, 12])):
+                words[at] = f"w{rng.randrange(10**6)}"
+    wanted = near_copies_by_brute_force(rows)
+    found = group_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85)
+    assert Counter(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == wanted
+    assert 3 < len({component for *_, component in wanted}) < len(rows)
+
+
 def test_packing_places_every_token_once(documents, no_documents, rows):
     import os
 

@@ -5,7 +5,9 @@ class's sketch is cut into bands; classes that agree on a band are candidates. W
 a band every class meets the first few of a global random order, its pivots, which is
 every pair in a small band and grows linearly in a large one. Sketches estimate the
 similarity of the candidates, and what may reach the threshold is confirmed on the full
-sets: first one link per class, then whatever still lies in different components.
+sets: first one link per class, then whatever still lies in different components. Large
+bands that span several components after the first links are then compared in full, block
+against block, so that pivots never decide what is a link.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.components import components
@@ -28,6 +30,9 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
 BAND_REGISTERS = 5
 PIVOTS = 8
+# what a task holds at once of a large band
+BLOCK_CLASSES = 1024
+BLOCK_SHINGLES = 2_000_000
 # five standard deviations of an estimate from 128 registers
 ESTIMATE_MARGIN = 0.18
 NO_ID = 2**63 - 1
@@ -70,13 +75,19 @@ def _identified(documents: DataFrame) -> DataFrame:
     )
 
 
+def _bands() -> Column:
+    """A key for each band of a sketch."""
+    return F.array(
+        *[
+            F.xxhash64(F.lit(at), F.substring("sketch", 2 * at + 1, 2 * BAND_REGISTERS))
+            for at in range(0, REGISTERS - BAND_REGISTERS + 1, BAND_REGISTERS)
+        ]
+    )
+
+
 def _candidates(classes: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of classes that share a band, ``b`` being one of its pivots."""
-    bands = [
-        F.xxhash64(F.lit(at), F.substring("sketch", 2 * at + 1, 2 * BAND_REGISTERS))
-        for at in range(0, REGISTERS - BAND_REGISTERS + 1, BAND_REGISTERS)
-    ]
-    members = classes.select("node", F.xxhash64("node").alias("draw"), F.explode(F.array(*bands)).alias("band"))
+    members = classes.select("node", F.xxhash64("node").alias("draw"), F.explode(_bands()).alias("band"))
     in_turn = Window.partitionBy("band").orderBy("draw", "node")
     pivots = (
         members.withColumn("turn", F.row_number().over(in_turn))
@@ -110,6 +121,95 @@ def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _beyond_pivots(
+    documents: DataFrame, classes: DataFrame, roots: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
+    """Confirmed links (``a``, ``b``) between components that still share a large band.
+
+    Only bands with more members than pivots and more than one component are looked at.
+    Their members are dealt into blocks by hash, and each task compares two blocks: by
+    sketches, then by full shingle sets. A member gives one link to each other component
+    of a block, so the result stays small where whole components are similar.
+    """
+    members = classes.join(roots, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"), "n_shingles", "sketch", F.explode(_bands()).alias("band")
+    )
+    unsettled = (
+        members.groupBy("band")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"),
+            F.min("root").alias("low"), F.max("root").alias("high"),
+        )
+        .filter((F.col("n") > PIVOTS) & (F.col("low") != F.col("high")))
+        .select("band", F.ceil(F.greatest(F.col("n") / BLOCK_CLASSES, F.col("size") / BLOCK_SHINGLES)).alias("n_blocks"))
+    )
+    crowded = stored(
+        members.join(unsettled, "band").select(
+            "band", "n_blocks", "node", F.xxhash64("root").alias("root"), "sketch",
+            F.pmod(F.xxhash64("band", "node"), "n_blocks").alias("block"),
+        ),
+        "crowded-bands",
+    )
+
+    def sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            texts = batch.column(1).to_pylist()
+            for part in batches(texts):
+                owner, hashes = shingle_sets(texts[part], shingle_words)
+                ends = np.cumsum(np.bincount(owner, minlength=part.stop - part.start))[:-1]
+                own = pa.array([x.tobytes() for x in np.split(hashes, ends)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part], own], names=["node", "shingles"])
+
+    node = "struct<id: bigint, text_id: bigint>"
+    shingles = _texts_of(crowded.select("node"), documents).mapInArrow(sets, f"node {node}, shingles binary")
+    dealt = (
+        crowded.join(shingles, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("first", F.least("block", "other"))
+        .withColumn("second", F.greatest("block", "other"))
+        .select("band", "first", "second", "block", "node", "root", "sketch", "shingles")
+    )
+
+    def similar(group: pa.Table) -> pa.Table:
+        group = group.sort_by("block")
+        block, root = group["block"].to_numpy(), group["root"].to_numpy()
+        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        own = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
+        sizes = np.array([len(x) for x in own])
+        known, numbers = np.unique(np.concatenate(own), return_inverse=True)
+        own, held = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(known), bool)
+        within = group["first"][0] == group["second"][0]
+        n_first = len(block) if within else np.searchsorted(block, group["first"][0].as_py(), side="right")
+        links = []
+        for at in range(n_first):
+            others = np.arange(at + 1 if within else n_first, len(block))
+            others = others[root[others] != root[at]]
+            estimate = estimated_similarity(sketch[at : at + 1], sketch[others])
+            others = others[estimate >= percent / 100 - ESTIMATE_MARGIN]
+            if len(others):
+                held[own[at]] = True
+                shared = np.array([np.count_nonzero(held[own[k]]) for k in others])
+                held[own[at]] = False
+                others = others[100 * shared >= percent * (sizes[at] + sizes[others] - shared)]
+                links += [(at, others[k]) for k in np.unique(root[others], return_index=True)[1]]
+        nodes = group["node"].combine_chunks()
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": nodes.take(pa.array(a)), "b": nodes.take(pa.array(b))})
+
+    return dealt.groupBy("band", "first", "second").applyInArrow(similar, f"a {node}, b {node}")
+
+
+def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of every class in ``nodes``."""
+    needed = stored(nodes.distinct(), "candidates")
+    compared = Sieve(needed.select("node.*")).may_hold(F.col("id"), F.col("text_id"))
+    return stored(
+        _identified(documents).filter(compared).select(F.struct("id", "text_id").alias("node"), "text")
+        .join(needed, "node").dropDuplicates(["node"]),
+        "candidate-texts",
+    )
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
@@ -158,13 +258,7 @@ def group_near_copies(
         "text-classes",
     )
     candidates = stored(_estimated(_candidates(classes), classes, least), "candidate-links")
-    needed = stored(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
-    compared = Sieve(needed.select("node.*")).may_hold(F.col("id"), F.col("text_id"))
-    texts = stored(
-        _identified(documents).filter(compared).select(F.struct("id", "text_id").alias("node"), "text")
-        .join(needed, "node").dropDuplicates(["node"]),
-        "candidate-texts",
-    )
+    texts = _texts_of(candidates.select(F.explode(F.array("a", "b")).alias("node")), documents)
     # one link per class: to the first pivot that looks similar beyond doubt, else to the most similar one
     choice = F.when(F.col("estimate") >= least + ESTIMATE_MARGIN / 3, F.struct(F.lit(0.0), "pivot_draw")).otherwise(
         F.struct(-F.col("estimate"), "pivot_draw")
@@ -178,8 +272,11 @@ def group_near_copies(
         .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
         .select("a", "b")
     )
-    more = stored(_confirmed(apart, texts, shingle_words, min_similarity_percent), "links")
-    roots = components(links.union(more))
+    links = links.union(stored(_confirmed(apart, texts, shingle_words, min_similarity_percent), "links"))
+    roots = components(links)
+    rest = stored(_beyond_pivots(documents, classes, roots, shingle_words, min_similarity_percent), "links")
+    if not rest.isEmpty():
+        roots = components(links.union(rest))
     rooted = classes.join(roots, "node", "left").select(*same_set, F.coalesce("root", "node").alias("root"))
     own = F.struct("id", "text_id")
     component = F.coalesce("root", own)
