@@ -477,7 +477,7 @@ def dashboard_measures_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     root = work_root(spark, "dashboard")
     refresh.full_refresh(spark, refresh.curated_views(t, DEFAULT_AS_OF), f"{root}/views")
-    measures = dashboard.dashboard_measures(spark, f"{root}/views", t.lookups, t.staff, t.beds, DEFAULT_AS_OF)
+    measures = dashboard.dashboard_measures(spark, f"{root}/views", t.lookups, t.staff, t.beds, t.receipts, DEFAULT_AS_OF)
     return dashboard.refresh_measures(spark, measures, f"{root}/measures", DEFAULT_AS_OF)
 
 

@@ -34,6 +34,12 @@ def collection_totals(collections: DataFrame, by: list[str], *extra: Column) ->
     )
 
 
+def with_cashier_id(collection_lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Stored collection lines with the cashier assignment of their receipt, found by its id."""
+    assigned = collected_receipts(receipts).select(F.col("id").alias("receipt_id"), "cashier_id")
+    return collection_lines.join(assigned, F.col("id").eqNullSafe(F.col("receipt_id")), "left").drop("receipt_id")
+
+
 def collections_by_cashier(collection_rows: DataFrame) -> DataFrame:
     """Per cashier assignment (the receipt's ``cashier_id``), NULL being a group."""
     # cashier_name is a function of cashier_id, so it rides along in the same aggregation.

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions import rules as R
 from wardline.plans import activity, checks, collections, revenue
-from wardline.plans import views as V
 from wardline.sources.concurrency import run_all
 from wardline.sources.ingest import ingest_extract, ingested_tables
 from wardline.sources.refresh import curated_views, full_refresh, read_view, stored_manifest
@@ -24,9 +23,13 @@ def dashboard_measures(
     lookups: DataFrame,
     staff: DataFrame,
     beds: DataFrame,
+    receipts: DataFrame,
     as_of: dt.date = R.DEFAULT_AS_OF,
 ) -> dict[str, DataFrame]:
-    """Every dashboard page's measures computed from the published view snapshots."""
+    """Every dashboard page's measures computed from the published view snapshots.
+
+    ``receipts`` only adds the cashier assignment, which the collections view leaves out.
+    """
     rl = read_view(spark, views_root, "revenue_lines")
     vf = read_view(spark, views_root, "visit_facts")
     af = read_view(spark, views_root, "admission_facts")
@@ -37,18 +40,21 @@ def dashboard_measures(
     return {
         # revenue and comparison pages
         "revenue_by_department": revenue.revenue_by_department(rl, lookups),
+        "revenue_by_doctor": revenue.revenue_by_doctor(rl, staff),
         "revenue_by_payer": revenue.revenue_by_payer(rl, lookups),
         "revenue_mix_by_patient_type": revenue.revenue_mix_by_patient_type(rl),
         "revenue_yoy_monthly": revenue.revenue_yoy_monthly(rl),
         "revenue_yoy_yearly": revenue.revenue_yoy_yearly(rl),
         "top_doctors_by_revenue": revenue.top_doctors_by_revenue(rl, staff),
         # collections page
+        "collections_by_cashier": collections.collections_by_cashier(collections.with_cashier_id(cl, receipts)),
         "collections_by_fund_method": collections.collections_by_fund_method(cl),
         "collections_by_patient_type": collections.collections_by_patient_type(cl),
         "daily_cash_position": collections.daily_cash_position(cl),
         "collection_balance_by_month": collections.collection_balance_by_month(pr, cl),
         # visits page
         "visit_volume_by_department": activity.visit_volume_by_department(vf),
+        "visit_volume_by_doctor_month": activity.visit_volume_by_doctor_month(vf),
         "new_vs_returning_by_month": activity.new_vs_returning_by_month(vf),
         # admissions page
         "admission_volume_by_class": activity.admission_volume_by_class(af, beds, lookups),
@@ -100,6 +106,20 @@ def refresh_measures(
     return out
 
 
+def published_findings(
+    spark: SparkSession, views_root: str, receipts: DataFrame, cashier_funds: DataFrame
+) -> dict[str, DataFrame]:
+    """Checks of what was published, so that a damaged or stale snapshot shows."""
+    collected = collections.with_cashier_id(read_view(spark, views_root, "collection_lines"), receipts)
+    return {
+        "collections_reconciliation": checks.reconcile_collections_daily_cashier(receipts, collected),
+        "edge_case_audit": checks.edge_case_audit(
+            read_view(spark, views_root, "admission_facts"), read_view(spark, views_root, "revenue_lines")
+        ),
+        "cashier_fund_fanout": collections.detect_cashier_fund_fanout(receipts, cashier_funds),
+    }
+
+
 def nightly_refresh(
     spark: SparkSession,
     extract_dir: str,
@@ -113,8 +133,9 @@ def nightly_refresh(
     2. merge the bill line change feed into the current-lines table;
     3. refresh the seven view snapshots from the ingested tables and current lines;
     4. refresh every dashboard measure from the snapshots;
-    5. reconcile collections against the raw receipts per day and cashier and store it;
-    6. publish views and measures under their names for SQL users.
+    5. reconcile the published collections with the raw receipts per day and cashier, audit
+       business-rule edge cases and join fan-out, and store the findings;
+    6. publish views, measures and findings under their names for SQL users.
 
     Every step is published atomically and skipped when rerun with the same
     ``run_id``, so a run stopped at any point can be restarted where it stopped.
@@ -129,18 +150,11 @@ def nightly_refresh(
     current = merge_feed(store, tables["bill_lines"], prefix=f"load-{as_of.isoformat()}-")
     views = curated_views({**tables, "bill_lines": current}, as_of, lines_are_current=True)
     full_refresh(spark, views, f"{root}/views", run_id)
-    measures = dashboard_measures(spark, f"{root}/views", tables["lookups"], tables["staff"], tables["beds"], as_of)
+    measures = dashboard_measures(spark, f"{root}/views", tables["lookups"], tables["staff"], tables["beds"], tables["receipts"], as_of)
     measure_counts = refresh_measures(spark, measures, f"{root}/measures", as_of, run_id)
-    receipts = tables["receipts"]
-    reconciliation = checks.reconcile_collections_daily_cashier(
-        receipts, V.collection_rows(receipts, tables["lookups"], tables["cashier_funds"], tables["staff"], None)
-    )
-    recon_table = SnapshotTable(spark, f"{root}/reconciliation", "refreshed_on")
-    if run_id not in recon_table.runs():
-        dated = reconciliation.withColumn("refreshed_on", F.lit(as_of))
-        recon_table.replace_partitions(dated, {as_of.isoformat()}, run_id)
-    recon = recon_table.read(parts={as_of.isoformat()})
-    recon.createOrReplaceTempView("collections_reconciliation")
+    findings = published_findings(spark, f"{root}/views", tables["receipts"], tables["cashier_funds"])
+    finding_counts = refresh_measures(spark, findings, f"{root}/findings", as_of, run_id)
+    recon = spark.table("collections_reconciliation")
     steps = [
         summary.select(F.lit("ingest").alias("step"), F.col("table_name").alias("name"), F.col("rows_written").alias("row_count")),
         store.read().agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -151,6 +165,7 @@ def nightly_refresh(
         .agg(F.sum("row_count").cast("bigint").alias("row_count"))
         .select(F.lit("views").alias("step"), F.col("view_name").alias("name"), "row_count"),
         measure_counts.select(F.lit("measures").alias("step"), F.col("measure_name").alias("name"), "row_count"),
+        finding_counts.select(F.lit("findings").alias("step"), F.col("measure_name").alias("name"), "row_count"),
         recon.agg(F.count_if(~F.col("matched")).alias("row_count")).select(
             F.lit("reconcile").alias("step"), F.lit("unmatched_day_cashier_groups").alias("name"), "row_count"
         ),

@@ -167,13 +167,14 @@ def incremental_refresh(
     for name, df in views.items():
         table = snapshot(spark, root, name)
         before = {e.part for e in table.manifest()}
-        monthly = with_month(name, df)
         if name in clock_views:
-            entries = table.replace(monthly, run_id)
+            entries = table.replace(with_month(name, df), run_id)
             touched = before
         else:
-            fresh = monthly.where(F.col("month").between(F.lit(months[0]), F.lit(months[-1])))
-            entries = table.replace_partitions(fresh, in_range, run_id)
+            # a range of the date itself, not of its month, so that the scans can skip other dates
+            date = F.col(VIEW_DATE_COLUMNS[name])
+            fresh = df.where((date >= F.lit(months[0])) & (date < F.add_months(F.lit(months[-1]), 1)))
+            entries = table.replace_partitions(with_month(name, fresh), in_range, run_id)
             touched = before & in_range
         written = {e.part for e in entries}
         rewritten += [(name, _as_date(e.part), e.row_count) for e in entries]
