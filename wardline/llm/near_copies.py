@@ -132,7 +132,7 @@ def _beyond_pivots(
     of a block, so the result stays small where whole components are similar.
     """
     members = classes.join(roots, "node", "left").select(
-        "node", F.coalesce("root", "node").alias("root"), "n_shingles", "sketch", F.explode(_bands()).alias("band")
+        "node", F.coalesce("root", "node").alias("root"), "n_shingles", F.explode(_bands()).alias("band")
     )
     unsettled = (
         members.groupBy("band")
@@ -145,7 +145,7 @@ def _beyond_pivots(
     )
     crowded = stored(
         members.join(unsettled, "band").select(
-            "band", "n_blocks", "node", F.xxhash64("root").alias("root"), "sketch",
+            "band", "n_blocks", "node", F.xxhash64("root").alias("root"),
             F.pmod(F.xxhash64("band", "node"), "n_blocks").alias("block"),
         ),
         "crowded-bands",
@@ -158,10 +158,14 @@ def _beyond_pivots(
                 owner, hashes = shingle_sets(texts[part], shingle_words)
                 ends = np.cumsum(np.bincount(owner, minlength=part.stop - part.start))[:-1]
                 own = pa.array([x.tobytes() for x in np.split(hashes, ends)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], own], names=["node", "shingles"])
+                # made anew here, since carrying sketches through every band costs far more disk
+                sketch = pa.array([x.tobytes() for x in sketches(owner, hashes, part.stop - part.start)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[part], own, sketch], names=["node", "shingles", "sketch"]
+                )
 
     node = "struct<id: bigint, text_id: bigint>"
-    shingles = _texts_of(crowded.select("node"), documents).mapInArrow(sets, f"node {node}, shingles binary")
+    shingles = _texts_of(crowded.select("node"), documents).mapInArrow(sets, f"node {node}, shingles binary, sketch binary")
     dealt = (
         crowded.join(shingles, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
