@@ -204,3 +204,22 @@ def test_every_speaker_gets_a_masked_dialogue(spark):
         at += run.chars
     assert at == len(text) and trained == "yes<|end|>\n"
     assert text.startswith("<|system|>\nbe kind<|end|>\n<|user al|>\n< |end|>?<|end|>\n<|assistant|>")
+
+
+def test_long_dialogues_are_whole_for_every_speaker(spark):
+    # made-up turns; cy speaks only at the start, di only in a turn without a number
+    turns = [(0, "system", "be kind"), (1, "system", "be brief"), (2, "cy", "hello"), (3, "al", "hi")]
+    turns += [(k, "bo" if k % 2 else "al", f"turn {k}") for k in range(4, 11)]
+    turns += [(11, "system", "late"), (20, "al", "after a gap"), (None, "di", "sometime")]
+    table = spark.createDataFrame([(1, *turn) for turn in turns], "conv_id int, turn int, role string, text string")
+    opening = "<|system|>\nbe kind<|end|>\n<|system|>\nbe brief<|end|>\n"
+    whole = {r.speaker: r for r in rotate_perspectives(table).collect()}
+    assert set(whole) == {"al", "bo", "cy", "di"}
+    for size in (1, 4, 8):
+        found = rotate_perspectives(table, section_turns=size).orderBy("section").collect()
+        for speaker, row in whole.items():
+            own = [r for r in found if r.speaker == speaker]
+            first = next(k for k, r in enumerate(own) if "hello" in r.text)
+            assert len(own) > 1 and all(r.text.startswith(opening) for r in own[first:])
+            assert opening + "".join(r.text.removeprefix(opening) for r in own[first:]) == row.text
+            assert all(sum(run.chars for run in r.mask) == len(r.text) for r in own)

@@ -23,18 +23,47 @@ def _segment(head: Column, body: Column, trained: Column) -> Column:
     )
 
 
+def _participants(turns: Column) -> Column:
+    return F.array_remove(F.array_distinct(turns["speaker"]), NARRATOR)
+
+
+def _shared_by_sections(sections: DataFrame) -> DataFrame:
+    """What the sections of one dialogue need from each other, for dialogues that have several.
+
+    ``speakers`` are all participants, ``opening`` the system turns before anyone speaks,
+    ``last`` the last numbered section, and ``unnumbered`` the turns that follow it.
+    """
+    first_said = F.get(F.filter("turns", lambda x: x["speaker"] != NARRATOR), F.lit(0))
+    leading = F.filter("turns", lambda x: F.coalesce(x < F.col("first_said"), F.lit(True)))
+    return (
+        sections.withColumn("first_said", first_said)
+        .groupBy("dialogue")
+        .agg(
+            F.count(F.lit(1)).alias("n_sections"),
+            F.max("section").alias("last"),
+            F.array_distinct(F.flatten(F.collect_set(_participants(F.col("turns"))))).alias("speakers"),
+            F.flatten(F.collect_list(F.when(F.col("section").isNull(), F.col("turns")))).alias("unnumbered"),
+            F.sort_array(F.flatten(F.collect_list(leading))).alias("leading"),
+            F.min("first_said").alias("said"),
+        )
+        .filter("n_sections > 1")
+        .select("dialogue", "last", "speakers", "unnumbered", F.filter("leading", lambda x: x < F.col("said")).alias("opening"))
+    )
+
+
 def rotate_perspectives(conversations: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
     """Render every dialogue once for each participant.
 
     Returns ``conv_id``, ``section``, ``speaker``, ``text`` and ``mask``, a list of
     (``chars``, ``trained``) runs that cover the text from its start. ``system`` turns
     belong to nobody and stay system turns. Dialogues over ``section_turns`` turn numbers
-    come in sections of that many, each rendered for those who speak in it, so none
-    grows without bound. Turns are ordered by number (null last), speaker and text; a
-    repeated row counts once; a null role speaks as ``unknown``, a null text is empty. A row
-    without conv_id is a dialogue of its own. Dialogues with only system turns have no
-    participant and give no row. ``<|`` inside a text or name is written ``< |``, so that
-    it can't pass for a mark. Other input columns are ignored.
+    come in sections of that many. Every participant gets every section, silent or not, and
+    later sections begin with the system turns that open the dialogue. Turns are ordered by
+    number (null last), speaker and text; a repeated row counts once; a null role speaks as
+    ``unknown``, a null text is empty. A row without conv_id is a dialogue of its own.
+    Dialogues with only system turns have no participant and give no row. ``<|`` inside a
+    text or name is written ``< |``, so that it can't pass for a mark. Other input columns
+    are ignored.
     """
 
     def plain(text: Column) -> Column:
@@ -44,15 +73,23 @@ def rotate_perspectives(conversations: DataFrame, section_turns: int = SECTION_T
         F.col("turn").isNull().alias("unnumbered"), "turn",
         plain(F.coalesce("role", F.lit("unknown"))).alias("speaker"), plain(F.col("text")).alias("body"),
     )
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    sections = conversations.groupBy(
+        F.struct("conv_id", alone.alias("alone")).alias("dialogue"),
+        F.floor(F.col("turn") / section_turns).alias("section"),
+    ).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    none = F.slice("turns", 1, 0)
+    before = F.filter("opening", lambda x: x < F.element_at("turns", 1))
+    after = F.when(F.col("section") == F.col("last"), F.col("unnumbered"))
     dialogues = (
-        conversations.groupBy(
-            "conv_id",
-            F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).alias("alone"),
-            F.floor(F.coalesce("turn", F.lit(0)) / section_turns).alias("section"),
+        sections.join(_shared_by_sections(sections), "dialogue", "left")
+        .filter(F.col("section").isNotNull() | F.col("last").isNull())
+        .select(
+            "dialogue.conv_id",
+            F.coalesce("section", F.lit(0)).alias("section"),
+            F.concat(F.coalesce(before, none), "turns", F.coalesce(after, none)).alias("turns"),
+            F.explode(F.coalesce("speakers", _participants(F.col("turns")))).alias("speaker"),
         )
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-        .withColumn("speaker", F.explode(F.array_distinct("turns.speaker")))
-        .filter(F.col("speaker") != NARRATOR)
     )
 
     def rendered(x: Column) -> Column:
