@@ -19,7 +19,7 @@ from wardline.llm.chat import rotate_perspectives
 from wardline.llm.exact_copies import find_copies
 from wardline.llm.mixing import mix_sources
 from wardline.llm.near_copies import group_near_copies
-from wardline.llm.packing import pack_documents
+from wardline.llm.packing import pack_documents, pack_histogram
 from wardline.llm.quality import judge
 from wardline.llm.repeated_lines import drop_repeated_lines
 from wardline.llm.repeated_strings import drop_repeated_strings
@@ -150,6 +150,19 @@ def test_packing_places_every_token_once(documents, no_documents, rows):
     assert pack_documents(no_documents, folder).count() == 0
 
 
+@pytest.mark.parametrize(
+    "copies", [{700: 60, 674: 120}, {699: 50, 698: 50, 651: 50}, {700: 60, 673: 120}, {522: 30, 515: 30, 511: 30, 500: 30}]
+)
+def test_packing_combines_dominant_lengths(copies):
+    histogram = np.bincount(list(copies), list(copies.values()), 2049).astype(np.int64)
+    packed, placed = pack_histogram(histogram), Counter()
+    for lengths, times in packed:
+        assert sum(lengths) <= 2048 and times > 0
+        placed.update({n: times * k for n, k in Counter(lengths).items()})
+    assert placed == copies
+    assert sum(times for _, times in packed) == min(copies.values())
+
+
 def test_mixing_meets_every_target(documents, no_documents, rows):
     mixed = mix_sources(documents, F.length("text")).select("document.source", "size", "source_size", "target", "taken")
     found = mixed.toPandas()

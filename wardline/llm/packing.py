@@ -3,7 +3,10 @@
 Only the histogram of piece lengths decides how to pack, and it has at most one
 bin per length whatever the corpus size. Patterns of up to three lengths that
 fill a sequence exactly get repeat counts by non-negative least squares against
-the histogram; counts are rounded, and what they leave over is packed best fit.
+the histogram; counts are rounded, and what they leave over is packed best fit or
+by filling up one sequence after another with any lengths left. The latter is also
+tried on the whole histogram, since a few dominant lengths may fit no such pattern.
+The way with the fewest sequences is taken.
 The resulting plan is a table of places per length. The i-th piece of a length takes
 the i-th place, so documents never meet in a join or a group to be packed.
 """
@@ -95,20 +98,9 @@ def _fit_patterns(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return patterns, repeats
 
 
-def pack_histogram(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """How often to use which combination of lengths so that every piece has a place."""
-    capacity = len(histogram) - 1
-    left = histogram.astype(np.int64)
-    packed: list[tuple[tuple[int, ...], int]] = []
-    patterns, fitted = _fit_patterns(histogram)
-    rounded = np.diff(np.floor(np.cumsum(fitted) + 0.5), prepend=0).astype(np.int64)
-    for at in np.flatnonzero(rounded):
-        lengths = tuple(int(n) for n in patterns[at] if n)
-        times = min(int(rounded[at]), *(int(left[n]) // lengths.count(n) for n in lengths))
-        if times > 0:
-            packed.append((lengths, times))
-            for n in lengths:
-                left[n] -= times
+def _best_fit(left: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Pack from the longest piece down, each into the fullest sequence that has room for it."""
+    capacity = len(left) - 1
     open_by_space: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
     for length in range(capacity, 0, -1):
         count = int(left[length])
@@ -128,7 +120,59 @@ def pack_histogram(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
                 open_by_space[space].append((lengths, times - taken))
             open_by_space[space - length].append(((*lengths, length), taken))
             count -= taken
-    return packed + [group for groups in open_by_space.values() for group in groups]
+    return [group for groups in open_by_space.values() for group in groups]
+
+
+def _fullest_sequence(longest: int, left: np.ndarray) -> tuple[int, ...]:
+    """``longest`` and those of the pieces left that fill its sequence best, long ones first."""
+    space = len(left) - 1 - longest
+    reached = [1]  # bit s is set where the steps so far can fill s tokens
+    steps: list[tuple[int, int]] = []
+    for n in (np.flatnonzero(left[1 : min(longest, space) + 1])[::-1] + 1).tolist():
+        copies, step = min(int(left[n]) - (n == longest), space // n), 1
+        while copies:
+            step = min(step, copies)
+            steps.append((n, step))
+            reached.append((reached[-1] | reached[-1] << n * step) & ((2 << space) - 1))
+            copies, step = copies - step, 2 * step
+        if reached[-1] >> space:
+            break
+    filled, lengths = reached[-1].bit_length() - 1, [longest]
+    for (n, step), before in zip(reversed(steps), reversed(reached[:-1]), strict=True):
+        if not before >> filled & 1:
+            lengths += [n] * step
+            filled -= n * step
+    return tuple(lengths)
+
+
+def _fill_up(left: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Pack from the longest piece down, each with the pieces that fill its sequence best."""
+    left, packed = left.copy(), []
+    for length in range(len(left) - 1, 0, -1):
+        while left[length]:
+            lengths = _fullest_sequence(length, left)
+            times = min(int(left[n]) // lengths.count(n) for n in set(lengths))
+            packed.append((lengths, times))
+            for n in lengths:
+                left[n] -= times
+    return packed
+
+
+def pack_histogram(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """How often to use which combination of lengths so that every piece has a place."""
+    left = histogram.astype(np.int64)
+    packed: list[tuple[tuple[int, ...], int]] = []
+    patterns, fitted = _fit_patterns(histogram)
+    rounded = np.diff(np.floor(np.cumsum(fitted) + 0.5), prepend=0).astype(np.int64)
+    for at in np.flatnonzero(rounded):
+        lengths = tuple(int(n) for n in patterns[at] if n)
+        times = min(int(rounded[at]), *(int(left[n]) // lengths.count(n) for n in lengths))
+        if times > 0:
+            packed.append((lengths, times))
+            for n in lengths:
+                left[n] -= times
+    ways = [packed + _best_fit(left), packed + _fill_up(left), _fill_up(histogram)]
+    return min(ways, key=lambda groups: sum(times for _, times in groups))
 
 
 def places(packed: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
