@@ -21,7 +21,7 @@ _BORROWING = np.argsort(np.random.default_rng(1).random((REGISTERS, REGISTERS)),
 CHANCE_AGREEMENT = 1 / 3 / 2**MANTISSA_BITS
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit numbers, so that every bit depends on all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -41,28 +41,36 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     digits[0] = 1
     powers = np.multiply.accumulate(digits)
     values = np.where(blank, np.uint64(0), (data.astype(np.uint64) + np.uint64(1)) * powers[np.minimum(within, len(powers) - 1)])
-    return starts, _mixed(np.add.reduceat(values, starts))
+    return starts, mixed(np.add.reduceat(values, starts))
 
 
-def shingle_sets(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``size``-word shingles of each text: (text number, hash), sorted by both.
+def hashed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of all texts in order, and where each text's words begin (and the last one's end).
 
-    A-Z count as lower case. A text with fewer words has its whole sequence as one
-    shingle, a text without words has none.
+    A-Z count as lower case.
     """
     encoded = [text.encode().translate(_LOWER) for text in texts]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
     begins = np.cumsum([0] + [len(x) + 1 for x in encoded])
     starts, hashes = _word_hashes(data)
-    first = np.searchsorted(starts, begins)
+    return hashes, np.searchsorted(starts, begins)
+
+
+def shingle_sets(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``size``-word shingles of each text: (text number, hash), sorted by both.
+
+    A-Z count as lower case. A text with fewer words has its whole sequence as one
+    shingle, a text without words has none.
+    """
+    hashes, first = hashed_words(texts)
     counts = np.diff(first)
     owner = np.repeat(np.arange(len(texts)), counts)
-    left = np.repeat(first[1:], counts) - np.arange(len(starts))  # words from here to the text's end
+    left = np.repeat(first[1:], counts) - np.arange(len(hashes))  # words from here to the text's end
     padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
-    combined = np.zeros(len(starts), np.uint64)
+    combined = np.zeros(len(hashes), np.uint64)
     for k in range(size):
-        combined = _mixed(combined + np.where(left > k, padded[k : k + len(starts)], np.uint64(0)) + np.uint64(k + 1))
-    whole = np.isin(np.arange(len(starts)), first[:-1][counts > 0])
+        combined = mixed(combined + np.where(left > k, padded[k : k + len(hashes)], np.uint64(0)) + np.uint64(k + 1))
+    whole = np.isin(np.arange(len(hashes)), first[:-1][counts > 0])
     kept = (left >= size) | whole
     owner, combined = owner[kept], combined[kept]
     order = np.lexsort((combined, owner))
