@@ -12,6 +12,21 @@ N_HASHES = 4
 MAX_WORDS = 2**20
 
 
+def stored_bits(places: DataFrame, n_words: int) -> DataFrame:
+    """A row of ``n_words`` 64-bit ``words`` whose bits are set at the given places (column ``at``)."""
+    words = places.select(
+        F.floor(F.col("at") / 64).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("at") % 64).cast("int")).alias("bits"),
+    ).union(places.sparkSession.range(n_words).select("id", F.lit(0).cast("bigint")))
+    merged = words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    ordered = F.sort_array(F.collect_list(F.struct("word", "bits")))
+    return stored(merged.agg(ordered["bits"].alias("words")), "sieve")
+
+
+def is_set(words: Column, at: Column) -> Column:
+    return F.getbit(F.get(words, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1
+
+
 class Sieve:
     """A Bloom filter of the rows of ``keys``, for dropping most others before an exact join.
 
@@ -22,13 +37,7 @@ class Sieve:
     def __init__(self, keys: DataFrame):
         self.n_words = min(MAX_WORDS, max(1, keys.count() * BITS_PER_KEY // 64))
         places = keys.select(F.explode(F.array(*self._places([F.col(c) for c in keys.columns]))).alias("at"))
-        words = places.select(
-            F.floor(F.col("at") / 64).alias("word"),
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("at") % 64).cast("int")).alias("bits"),
-        ).union(keys.sparkSession.range(self.n_words).select("id", F.lit(0).cast("bigint")))
-        merged = words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        ordered = F.sort_array(F.collect_list(F.struct("word", "bits")))
-        self.words = stored(merged.agg(ordered["bits"].alias("words")), "sieve")
+        self.words = stored_bits(places, self.n_words)
 
     def _places(self, key: list[Column]) -> list[Column]:
         return [F.pmod(F.xxhash64(F.lit(k), *key), F.lit(64 * self.n_words)) for k in range(N_HASHES)]
@@ -36,5 +45,5 @@ class Sieve:
     def may_hold(self, *key: Column) -> Column:
         words, found = self.words.scalar(), F.lit(True)
         for at in self._places(list(key)):
-            found = found & (F.getbit(F.get(words, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1)
+            found = found & is_set(words, at)
         return found
