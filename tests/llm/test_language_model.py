@@ -54,7 +54,7 @@ def rows():
     return [*rows, rows[5], rows[5], (None, texts[8], None, "x")]
 
 
-@pytest.mark.parametrize("priors,blocks", [((1000.0, 5.0), (500, 900)), ((20.0,), (10**6, 10**6)), ((50.0, 9.0, 2.0), (3000, 300))])
+@pytest.mark.parametrize("priors,blocks", [((1000.0, 5.0), (3000, 9000)), ((20.0,), (10**6, 10**6)), ((50.0, 9.0, 2.0), (20000, 8000))])
 def test_scores_equal_a_plain_model(spark, rows, priors, blocks):
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, training boolean, block string").repartition(3)
     found = score_texts(documents, F.col("training"), priors, *blocks).collect()
