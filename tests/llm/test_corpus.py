@@ -132,6 +132,18 @@ def test_near_copies_in_large_bands_do_not_depend_on_pivots(spark, monkeypatch):
     assert 3 < len({component for *_, component in wanted}) < len(rows)
 
 
+def test_added_tokens_have_ids_of_their_own():
+    import os
+
+    from wardline.llm.tokens import token_bytes
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("<|endoftext|>", "one <|endoftext|> two", "a<|endoftext|><|endoftext|>b  c", "<|endoftext|", " <|endoftext|>\n", "x <|endoftext|>s s"):
+        ids = np.frombuffer(token_bytes(text, folder), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(documents, no_documents, rows):
     import os
 
@@ -205,34 +217,33 @@ def test_archives_round_trip(spark, scratch):
     assert {r.payload_digest for r in found if r.payload_bytes == 450} == {digest}
 
 
-def test_every_speaker_gets_a_masked_dialogue(spark):
-    # made-up turns
-    turns = [(1, 2, "bo", "yes"), (1, 1, "al", "<|end|>?"), (1, 1, "al", "<|end|>?"), (1, 0, "system", "be kind"), (None, 0, None, None)]
-    found = rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
-    by_speaker = {r.speaker: r for r in found}
-    assert set(by_speaker) == {"al", "bo", "unknown"}
-    text, at, trained = by_speaker["bo"].text, 0, ""
-    for run in by_speaker["bo"].mask:
-        trained += text[at : at + run.chars] if run.trained else ""
-        at += run.chars
-    assert at == len(text) and trained == "yes<|end|>\n"
-    assert text.startswith("<|system|>\nbe kind<|end|>\n<|user al|>\n< |end|>?<|end|>\n<|assistant|>")
-
-
-def test_long_dialogues_are_whole_for_every_speaker(spark):
-    # made-up turns; cy speaks only at the start, di only in a turn without a number
-    turns = [(0, "system", "be kind"), (1, "system", "be brief"), (2, "cy", "hello"), (3, "al", "hi")]
-    turns += [(k, "bo" if k % 2 else "al", f"turn {k}") for k in range(4, 11)]
-    turns += [(11, "system", "late"), (20, "al", "after a gap"), (None, "di", "sometime")]
-    table = spark.createDataFrame([(1, *turn) for turn in turns], "conv_id int, turn int, role string, text string")
-    opening = "<|system|>\nbe kind<|end|>\n<|system|>\nbe brief<|end|>\n"
-    whole = {r.speaker: r for r in rotate_perspectives(table).collect()}
-    assert set(whole) == {"al", "bo", "cy", "di"}
-    for size in (1, 4, 8):
-        found = rotate_perspectives(table, section_turns=size).orderBy("section").collect()
-        for speaker, row in whole.items():
-            own = [r for r in found if r.speaker == speaker]
-            first = next(k for k, r in enumerate(own) if "hello" in r.text)
-            assert len(own) > 1 and all(r.text.startswith(opening) for r in own[first:])
-            assert opening + "".join(r.text.removeprefix(opening) for r in own[first:]) == row.text
-            assert all(sum(run.chars for run in r.mask) == len(r.text) for r in own)
+def plain_dialogues(turns) -> Counter:
+    """(conv_id, speaker, turn, text, trained part) of every turn from every view."""
+    rows = {(c, c is None and (t, r, x), t, *((y or "").replace("<|", "< |") for y in (r or "unknown", x))) for c, t, r, x, *_ in turns}
+    found = Counter()
+    for conv_id, alone, turn, said_by, body in rows:
+        for speaker in {r[3] for r in rows if r[:2] == (conv_id, alone)} - {"system"}:
+            role = "assistant" if speaker == said_by else said_by if said_by == "system" else f"user {said_by}"
+            trained = f"{body}<|end|>\n" if speaker == said_by else ""
+            found[conv_id, speaker, turn, f"<|{role}|>\n{body}<|end|>\n", trained] += 1
+    return found
+
+
+def test_every_speaker_gets_the_whole_masked_dialogue(spark):
+    # made-up turns: a short dialogue, one numbered by time with silent stretches, and odd rows
+    turns = [(1, 2, "bo", "yes"), (1, 1, "al", "<|end|>?"), (1, 1, "al", "<|end|>?"), (1, 0, "system", "be kind")]
+    turns += [(2, 1_700_000_000 + 977 * k, ("al", "bo", "cy")[k % 7 % 3], f"turn {k}") for k in range(900)]
+    turns += [(2, 0, "system", "opening"), (2, None, "di", "sometime"), (2, None, "di", "later"), (2, 1_700_000_001, "system", "late")]
+    turns += [(3, 1, "system", "alone"), (None, 0, None, None), (None, 0, "al", "hi"), (None, 0, "bo", "hi")]
+    table = spark.createDataFrame([(*turn, "clash") for turn in turns], "conv_id int, turn int, role string, text string, speaker string")
+    found = Counter()
+    for row in rotate_perspectives(table).collect():
+        at, trained = 0, ""
+        for run in row.mask:
+            trained += row.text[at : at + run.chars] if run.trained else ""
+            at += run.chars
+        assert at == len(row.text)
+        found[row.conv_id, row.speaker, row.turn, row.text, trained] += 1
+    assert found == plain_dialogues(turns)
+    assert sum(found[key] for key in found if key[:2] == (2, "di")) == 904
+    assert rotate_perspectives(table.limit(0)).count() == 0

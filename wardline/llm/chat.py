@@ -1,7 +1,8 @@
 """Training dialogues from every participant's point of view.
 
-A conversation gives one example per participant: their turns are the assistant's
-and are trained on, everybody else is a user with a name and is masked.
+A conversation is rendered once per participant: their turns are the assistant's and are
+trained on, everybody else is a user with a name and is masked. The result has a row per
+participant and turn, so a dialogue may have any number of either.
 """
 
 from __future__ import annotations
@@ -12,101 +13,42 @@ from pyspark.sql import functions as F
 from wardline.llm.text import text_or_empty
 
 NARRATOR = "system"
-SECTION_TURNS = 512
 
 
-def _segment(head: Column, body: Column, trained: Column) -> Column:
-    """The parts of one rendered turn with a mask flag each; only the body and its end mark are trained."""
-    return F.array(
-        F.struct(F.concat(F.lit("<|"), head, F.lit("|>\n")).alias("text"), F.lit(False).alias("trained")),
-        F.struct(F.concat(body, F.lit("<|end|>\n")).alias("text"), trained.alias("trained")),
-    )
-
-
-def _participants(turns: Column) -> Column:
-    return F.array_remove(F.array_distinct(turns["speaker"]), NARRATOR)
-
-
-def _shared_by_sections(sections: DataFrame) -> DataFrame:
-    """What the sections of one dialogue need from each other, for dialogues that have several.
-
-    ``speakers`` are all participants, ``opening`` the system turns before anyone speaks,
-    ``last`` the last numbered section, and ``unnumbered`` the turns that follow it.
-    """
-    first_said = F.get(F.filter("turns", lambda x: x["speaker"] != NARRATOR), F.lit(0))
-    leading = F.filter("turns", lambda x: F.coalesce(x < F.col("first_said"), F.lit(True)))
-    return (
-        sections.withColumn("first_said", first_said)
-        .groupBy("dialogue")
-        .agg(
-            F.count(F.lit(1)).alias("n_sections"),
-            F.max("section").alias("last"),
-            F.array_distinct(F.flatten(F.collect_set(_participants(F.col("turns"))))).alias("speakers"),
-            F.flatten(F.collect_list(F.when(F.col("section").isNull(), F.col("turns")))).alias("unnumbered"),
-            F.sort_array(F.flatten(F.collect_list(leading))).alias("leading"),
-            F.min("first_said").alias("said"),
-        )
-        .filter("n_sections > 1")
-        .select("dialogue", "last", "speakers", "unnumbered", F.filter("leading", lambda x: x < F.col("said")).alias("opening"))
-    )
-
+def rotate_perspectives(conversations: DataFrame) -> DataFrame:
+    """Render every turn of a dialogue once for each participant.
 
-def rotate_perspectives(conversations: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
-    """Render every dialogue once for each participant.
-
-    Returns ``conv_id``, ``section``, ``speaker``, ``text`` and ``mask``, a list of
-    (``chars``, ``trained``) runs that cover the text from its start. ``system`` turns
-    belong to nobody and stay system turns. Dialogues over ``section_turns`` turn numbers
-    come in sections of that many. Every participant gets every section, silent or not, and
-    later sections begin with the system turns that open the dialogue. Turns are ordered by
-    number (null last), speaker and text; a repeated row counts once; a null role speaks as
-    ``unknown``, a null text is empty. A row without conv_id is a dialogue of its own.
-    Dialogues with only system turns have no participant and give no row. ``<|`` inside a
-    text or name is written ``< |``, so that it can't pass for a mark. Other input columns
-    are ignored.
+    Returns ``conv_id``, ``speaker`` (whose view it is), ``turn``, ``said_by``, ``text`` and
+    ``mask``, a list of (``chars``, ``trained``) runs that cover the text from its start. The rows
+    of one speaker, sorted by turn (null last), said_by and text, are the whole dialogue. Turns of
+    ``system`` belong to nobody and stay system turns. A repeated row counts once; a null role
+    speaks as ``unknown``, a null text is empty. A row without conv_id is a dialogue of its own.
+    Dialogues with only system turns have no participant and give no row, and so do empty tables.
+    ``<|`` inside a text or name is written ``< |``, so that it can't pass for a mark. Other
+    input columns are ignored.
     """
 
     def plain(text: Column) -> Column:
         return F.replace(text_or_empty(text), F.lit("<|"), F.lit("< |"))
 
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"), "turn",
-        plain(F.coalesce("role", F.lit("unknown"))).alias("speaker"), plain(F.col("text")).alias("body"),
-    )
-    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    sections = conversations.groupBy(
-        F.struct("conv_id", alone.alias("alone")).alias("dialogue"),
-        F.floor(F.col("turn") / section_turns).alias("section"),
-    ).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-    none = F.slice("turns", 1, 0)
-    before = F.filter("opening", lambda x: x < F.element_at("turns", 1))
-    after = F.when(F.col("section") == F.col("last"), F.col("unnumbered"))
-    dialogues = (
-        sections.join(_shared_by_sections(sections), "dialogue", "left")
-        .filter(F.col("section").isNotNull() | F.col("last").isNull())
-        .select(
-            "dialogue.conv_id",
-            F.coalesce("section", F.lit(0)).alias("section"),
-            F.concat(F.coalesce(before, none), "turns", F.coalesce(after, none)).alias("turns"),
-            F.explode(F.coalesce("speakers", _participants(F.col("turns")))).alias("speaker"),
-        )
-    )
-
-    def rendered(x: Column) -> Column:
-        own = x["speaker"] == F.col("speaker")
-        role = F.when(own, "assistant").when(x["speaker"] == NARRATOR, NARRATOR)
-        return _segment(F.coalesce(role, F.concat(F.lit("user "), x["speaker"])), x["body"], own)
-
-    segments = dialogues.select(
-        "conv_id", "section", "speaker", F.flatten(F.transform("turns", rendered)).alias("segments")
+    alone = F.col("conv_id").isNull()
+    dialogue = F.struct(alone, F.when(alone, F.xxhash64("turn", "role", "text")).otherwise(F.col("conv_id")))
+    turns = conversations.select(
+        dialogue.alias("dialogue"), "conv_id", "turn",
+        plain(F.coalesce("role", F.lit("unknown"))).alias("said_by"), plain(F.col("text")).alias("body"),
+    ).distinct()
+    speakers = turns.filter(F.col("said_by") != NARRATOR).select("dialogue", F.col("said_by").alias("speaker")).distinct()
+    own = F.col("said_by") == F.col("speaker")
+    role = F.when(own, "assistant").when(F.col("said_by") == NARRATOR, NARRATOR).otherwise(F.concat(F.lit("user "), "said_by"))
+    rendered = turns.join(speakers, "dialogue").select(
+        "conv_id", "speaker", "turn", "said_by", own.alias("own"),
+        F.concat(F.lit("<|"), role, F.lit("|>\n")).alias("head"), F.concat("body", F.lit("<|end|>\n")).alias("said"),
     )
-    return segments.select(
-        "conv_id", "section", "speaker",
-        F.array_join("segments.text", "").alias("text"),
-        F.transform("segments", lambda x: F.struct(F.length(x["text"]).alias("chars"), x["trained"].alias("trained"))).alias(
-            "mask"
-        ),
+    runs = F.array(
+        F.struct(F.length("head").alias("chars"), F.lit(False).alias("trained")),
+        F.struct(F.length("said").alias("chars"), F.col("own").alias("trained")),
     )
+    return rendered.select("conv_id", "speaker", "turn", "said_by", F.concat("head", "said").alias("text"), runs.alias("mask"))
 
 
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

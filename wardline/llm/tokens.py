@@ -11,6 +11,8 @@ import re
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# the one text that has an id as a whole, outside the vocabulary file
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 400_000
 
@@ -21,7 +23,7 @@ class _WordIds(dict):
     """Ids of words seen so far, as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, encoding: tiktoken.Encoding):
-        self.encode = lambda text: array.array("I", encoding.encode_ordinary(text)).tobytes()
+        self.encode = lambda text: array.array("I", encoding.encode(text, allowed_special="all")).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(word)
@@ -34,11 +36,11 @@ class _WordIds(dict):
 def _word_ids(tokenizer_dir: str) -> _WordIds:
     with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return _WordIds(tiktoken.Encoding(VOCABULARY, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
+    return _WordIds(tiktoken.Encoding(VOCABULARY, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS))
 
 
 def token_bytes(text: str, tokenizer_dir: str) -> bytes:
-    """The ids of a whole text, 4 bytes each. Names of special tokens are ordinary text.
+    """The ids of a whole text, 4 bytes each. Added tokens count wherever their name stands in the text.
 
     The vocabulary never joins a word to the blank after it, so a text without
     neighbouring blanks can be cut before each space and its words looked up.
