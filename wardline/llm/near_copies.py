@@ -112,6 +112,8 @@ def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
         a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (left, right))
         return pd.Series(estimated_similarity(a, b))
 
+    # Spark would copy a deterministic function into the filter below and so compute it twice
+    similarity = similarity.asNondeterministic()
     sketch = classes.select("node", "sketch")
     return (
         pairs.join(sketch.select(F.col("node").alias("a"), F.col("sketch").alias("left")), "a")

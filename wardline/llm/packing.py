@@ -52,7 +52,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int, wi
                 ids = token_bytes(text.as_py(), tokenizer_dir) + END_OF_DOCUMENT
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(own), task, seen[length], own))
+                    rows.append((doc_id, piece, start, length, zlib.crc32(own), task, seen[length], *[own] * with_ids))
                     seen[length] += 1
             columns = list(zip(*rows, strict=True)) or [()] * len(fields)
             yield pa.RecordBatch.from_arrays(

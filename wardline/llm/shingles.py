@@ -9,6 +9,7 @@ import numpy as np
 REGISTERS = 128
 MANTISSA_BITS = 10
 BATCH_BYTES = 1_000_000
+BATCH_TEXTS = 2_000
 
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _VALUE_BITS = 64 - _BUCKET_BITS
@@ -81,10 +82,10 @@ def shingle_sets(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarra
 
 
 def batches(texts: Sequence[str]) -> Iterator[slice]:
-    """Consecutive slices of about ``BATCH_BYTES``; a longer text has a slice of its own."""
+    """Consecutive slices of about ``BATCH_BYTES`` and ``BATCH_TEXTS`` at most; a longer text has a slice of its own."""
     begin, total = 0, 0
     for at, text in enumerate(texts):
-        if at > begin and total + len(text) > BATCH_BYTES:
+        if at > begin and (total + len(text) > BATCH_BYTES or at - begin == BATCH_TEXTS):
             yield slice(begin, at)
             begin, total = at, 0
         total += len(text)
@@ -111,9 +112,15 @@ def sketches(owner: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
     registers[cell[smallest]] = ((_VALUE_BITS - top) << MANTISSA_BITS) | mantissa.astype(np.int64)
     filled[cell[smallest]] = True
     registers, filled = registers.reshape(-1, REGISTERS), filled.reshape(-1, REGISTERS)
-    nearest = np.argmax(filled[:, _BORROWING], axis=2)
-    source = np.where(filled, np.arange(REGISTERS), _BORROWING[np.arange(REGISTERS), nearest])
-    return np.take_along_axis(registers, source, axis=1)
+    row, bucket = np.nonzero(~filled & filled.any(axis=1, keepdims=True))
+    for choice in _BORROWING.T:
+        source = choice[bucket]
+        found = filled[row, source]
+        registers[row[found], bucket[found]] = registers[row[found], source[found]]
+        row, bucket = row[~found], bucket[~found]
+        if not len(row):
+            break
+    return registers
 
 
 def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
