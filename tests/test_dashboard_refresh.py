@@ -65,9 +65,9 @@ def test_nightly_run_restarts_where_it_stopped(spark, small_dir, scratch):
 
     # the run stopped after loading three tables
     ingest_extract(spark, small_dir, f"{scratch}/extract", run_id="night-7", tables=("lookups", "staff", "beds"))
-    version = loaded_table(spark, f"{scratch}/extract", "staff").latest_version()
+    version = loaded_table(spark, f"{scratch}/extract", "staff").version
     summary = dashboard.nightly_refresh(spark, small_dir, scratch, run_id="night-7")
-    assert loaded_table(spark, f"{scratch}/extract", "staff").latest_version() == version
+    assert loaded_table(spark, f"{scratch}/extract", "staff").version == version
     same(spark.table("revenue_lines"), jobs.revenue_lines(spark, small_dir))
     rerun = dashboard.nightly_refresh(spark, small_dir, scratch, run_id="night-7")
     assert bag(tuple(r) for r in rerun.collect()) == bag(tuple(r) for r in summary.collect())

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag
 from wardline.sources import refresh
-from wardline.sources.concurrency import run_all
-from wardline.sources.snapshots import SnapshotTable
+from wardline.sources.snapshots import ConcurrentRefresh, SnapshotTable
 from wardline.sources.tables import load_tables
 
 
@@ -66,7 +66,7 @@ def test_incremental_refresh_drops_emptied_month(spark, small_dir, scratch):
     assert [(r.view_name, r.month, r.row_count) for r in rewritten.collect()] == [
         ("visit_facts", dt.date(2024, 11, 1), 0)
     ]
-    months = {e.part for e in refresh.snapshot(spark, scratch, "visit_facts").manifest()}
+    months = set(refresh.snapshot(spark, scratch, "visit_facts").version.folders)
     assert "2024-11-01" not in months
 
 
@@ -77,9 +77,9 @@ def test_resumed_refresh_equals_uninterrupted(spark, small_dir, scratch):
     refresh.full_refresh(spark, {n: views[n] for n in names[:2]}, scratch, run_id)
     # a write that stopped before publishing leaves files no manifest points to
     refresh.snapshot(spark, scratch, names[2]).write_partitions(refresh.with_month(names[2], views[names[2]]).limit(5), run_id)
-    before = refresh.snapshot(spark, scratch, names[0]).latest_version()
+    before = refresh.snapshot(spark, scratch, names[0]).version
     manifest = refresh.full_refresh(spark, views, scratch, run_id)
-    assert refresh.snapshot(spark, scratch, names[0]).latest_version() == before  # not rewritten
+    assert refresh.snapshot(spark, scratch, names[0]).version == before  # not rewritten
     for name in names:
         assert stored(spark, scratch, name) == expected(views, name), name
     total = {r.view_name: 0 for r in manifest.collect()}
@@ -89,22 +89,49 @@ def test_resumed_refresh_equals_uninterrupted(spark, small_dir, scratch):
 
 
 def test_leftovers_of_a_stopped_publication_block_nobody(spark, scratch):
-    table = SnapshotTable(spark, f"{scratch}/t", "part")
-    os.makedirs(f"{scratch}/t/_manifest/version=0/attempt=0/_temporary")
+    os.makedirs(f"{scratch}/t/_current")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, part string")
-    table.replace(rows, "first")
-    os.makedirs(f"{scratch}/t/_manifest/version=1/attempt=0/_temporary")
+    for leftover in ("draft-1", "draft-2"):
+        with open(f"{scratch}/t/_current/{leftover}", "w") as half_written:
+            half_written.write("{")
+    SnapshotTable(spark, f"{scratch}/t", "part").replace(rows, "first")
+    table = SnapshotTable(spark, f"{scratch}/t", "part")
     table.replace_partitions(rows.filter("part = 'a'").withColumn("id", F.lit(7).cast("bigint")), {"a"}, "second")
-    assert sorted(map(tuple, SnapshotTable(spark, f"{scratch}/t", "part").read().collect())) == [(2, "b"), (7, "a")]
+    assert stored_rows(spark, scratch) == [(2, "b"), (7, "a")]
+    assert sorted(map(tuple, table.before("second").read().collect())) == [(1, "a"), (2, "b")]
+    assert not table.before("first").exists()
 
 
-def test_two_writers_of_one_version_both_end_up_published_once(spark, scratch):
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, part string")
-    SnapshotTable(spark, f"{scratch}/t", "part").replace(rows, "first")
+def stored_rows(spark, scratch) -> list[tuple]:
+    return sorted(map(tuple, SnapshotTable(spark, f"{scratch}/t", "part").read().collect()))
+
 
-    def write(part: str) -> None:
-        own = rows.filter(F.col("part") == part).withColumn("id", F.col("id") + 10)
-        SnapshotTable(spark, f"{scratch}/t", "part").replace_partitions(own, {part}, f"run-{part}")
+def delayed(table: SnapshotTable, meanwhile) -> None:
+    """Let another writer finish between this one's last look at the table and its publication."""
+    claim, waiting = table._claim, [meanwhile]
 
-    run_all({part: (lambda p=part: write(p)) for part in ("a", "b")})
-    assert sorted(map(tuple, SnapshotTable(spark, f"{scratch}/t", "part").read().collect())) == [(11, "a"), (12, "b")]
+    def late(version):
+        if waiting:
+            waiting.pop()()
+        return claim(version)
+
+    table._claim = late
+
+
+@pytest.mark.parametrize("parts", [("a", "b"), ("a", "a")])
+def test_a_delayed_writer_loses_nothing_silently(spark, scratch, parts):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, part string")
+    SnapshotTable(spark, f"{scratch}/t", "part").replace(rows, "first")
+    slow, fast = (SnapshotTable(spark, f"{scratch}/t", "part") for _ in range(2))
+
+    def own(part: str, added: int):
+        return rows.filter(F.col("part") == part).withColumn("id", F.col("id") + added)
+
+    delayed(slow, lambda: fast.replace_partitions(own(parts[1], 10), {parts[1]}, "fast"))
+    if parts[0] == parts[1]:
+        with pytest.raises(ConcurrentRefresh):
+            slow.replace_partitions(own(parts[0], 20), {parts[0]}, "slow")
+        assert stored_rows(spark, scratch) == [(2, "b"), (11, "a")]
+    else:
+        slow.replace_partitions(own(parts[0], 20), {parts[0]}, "slow")
+        assert stored_rows(spark, scratch) == [(12, "b"), (21, "a")]

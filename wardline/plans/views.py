@@ -309,13 +309,8 @@ def collection_lines(
     return collection_rows(receipts, lookups, cashier_funds, staff, statements).drop("cashier_id")
 
 
-def patient_receivables(
-    bill_lines: DataFrame, statements: DataFrame, lines_are_current: bool = False
-) -> DataFrame:
-    """What patients owe: billable self-pay lines on statements that are not canceled.
-
-    The output has no id; equal rows are distinct lines and are all kept.
-    """
+def receivable_lines(bill_lines: DataFrame, statements: DataFrame, lines_are_current: bool = False) -> DataFrame:
+    """Billable self-pay lines on statements that are not canceled, with all their columns and ``date_key``."""
     lines = bill_lines if lines_are_current else current_bill_lines(bill_lines)
     owed = lines.where(
         R.is_billable(F.col("status"), F.col("net_amount"), F.col("action_id")) & F.col("payer_id").isNull()
@@ -324,7 +319,17 @@ def patient_receivables(
         F.col("id").alias("st_id"),
         R.billing_date(F.col("issue_date"), F.col("created_date")).alias("date_key"),
     )
-    return owed.join(live, F.col("statement_id") == F.col("st_id"), "inner").select(
+    return owed.join(live, F.col("statement_id") == F.col("st_id"), "inner").drop("st_id")
+
+
+def patient_receivables(
+    bill_lines: DataFrame, statements: DataFrame, lines_are_current: bool = False
+) -> DataFrame:
+    """What patients owe, a row per line of ``receivable_lines``.
+
+    The output has no id; equal rows are distinct lines and are all kept.
+    """
+    return receivable_lines(bill_lines, statements, lines_are_current).select(
         "patient_id", "date_key", F.col("net_amount").alias("total_to_collect")
     )
 

@@ -65,7 +65,7 @@ def ingest_extract(
     def load(name: str) -> None:
         table = loaded_table(spark, target_root, name)
         if run_id not in table.runs():
-            if any(e.part == part for e in table.manifest()):
+            if part in table.version.folders:
                 raise FileExistsError(f"{name} already holds the {part} load; refusing to overwrite it")
             rows = conform(read_table(spark, source_dir, name).dropDuplicates(), name)
             table.replace_partitions(rows.withColumn("load_date", F.lit(load_date)), {part}, run_id)

@@ -2,7 +2,7 @@
 
 Dashboards import the snapshots instead of re-running the view joins. Each view
 lives in its own snapshot table partitioned by ``month`` (the first day of the
-month of its date column) and is published as a whole through its manifest, so
+month of its date column) and is published as a whole through its pointer, so
 a reader never sees part of a refresh.
 
 * ``full_refresh`` rewrites every view. Given the same ``run_id`` after a stop,
@@ -166,19 +166,17 @@ def incremental_refresh(
     rewritten: list[tuple[str, dt.date | None, int]] = []
     for name, df in views.items():
         table = snapshot(spark, root, name)
-        before = {e.part for e in table.manifest()}
+        before = set(table.version.folders)
         if name in clock_views:
-            entries = table.replace(with_month(name, df), run_id)
+            written = table.replace(with_month(name, df), run_id)
             touched = before
         else:
             # a range of the date itself, not of its month, so that the scans can skip other dates
             date = F.col(VIEW_DATE_COLUMNS[name])
             fresh = df.where((date >= F.lit(months[0])) & (date < F.add_months(F.lit(months[-1]), 1)))
-            entries = table.replace_partitions(with_month(name, fresh), in_range, run_id)
+            written = table.replace_partitions(with_month(name, fresh), in_range, run_id)
             touched = before & in_range
-        written = {e.part for e in entries}
-        rewritten += [(name, _as_date(e.part), e.row_count) for e in entries]
-        rewritten += [(name, _as_date(p), 0) for p in touched - written]
+        rewritten += [(name, _as_date(part), written.get(part, 0)) for part in touched | set(written)]
     publish_for_sql(spark, root, list(views))
     return spark.createDataFrame(rewritten, MANIFEST_COLUMNS)
 

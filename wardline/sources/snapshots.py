@@ -1,43 +1,29 @@
-"""Partitioned snapshot tables published through a versioned manifest.
+"""Partitioned Parquet tables with a pointer to the folders that are current.
 
-A snapshot table is a folder of Parquet data written by Spark plus a manifest
-that says which partition folders make up the current version:
+    <root>/data/run=<run id>/<partition column>=<value>/part-*.parquet   what one refresh wrote
+    <root>/_current/<n>.json                                            version n: a folder per partition
 
-    <root>/data/run=<write id>/<partition column>=<value>/part-*.parquet
-    <root>/_manifest/version=<n>/attempt=<id>/part-*.parquet   one row per live partition
+A refresh writes new folders with Spark and then moves a small pointer file into place under
+the next number. The move fails if that number is taken, so two writers can't publish the same
+version: the later one looks again, goes on if nobody touched its partitions, and otherwise
+gets a ``ConcurrentRefresh``. Readers follow the highest number and see a whole version.
 
-Writers never modify published files. They write new partition folders and then
-publish a new manifest version; readers always read the partitions listed by the
-latest complete manifest, so they see either the old or the new version of a
-partition, never a mix. Each attempt to publish a version has a folder of its own
-and its single file appears only when its write commits, so what a stopped attempt
-leaves behind blocks nobody. Of two writers that publish the same version, readers
-follow the one whose file was written first, and the other writer publishes once more
-on top of it.
-
-Superseded partition folders stay on storage until an operator's retention job
-removes them; nothing here deletes data.
+Folders that no pointer names any more stay until an operator removes them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
 
-MANIFEST_SCHEMA = StructType(
-    [
-        StructField("run", StringType()),
-        StructField("part", StringType()),
-        StructField("path", StringType()),
-        StructField("row_count", LongType()),
-        StructField("schema_json", StringType()),
-    ]
-)
+class ConcurrentRefresh(RuntimeError):
+    """Another writer replaced the same partitions since this one read the table."""
 
 
 def work_root(spark: SparkSession, purpose: str) -> str:
@@ -52,177 +38,148 @@ def work_root(spark: SparkSession, purpose: str) -> str:
 
 
 @dataclass(frozen=True)
-class ManifestEntry:
-    run: str
-    part: str | None
-    path: str
-    row_count: int
-    schema_json: str
+class Version:
+    """What a pointer says: the folder of every partition, the table's schema, and the runs so far."""
+
+    number: int = -1
+    folders: dict[str | None, str] = field(default_factory=dict)
+    schema: StructType | None = None
+    runs: tuple[str, ...] = ()
 
 
 class SnapshotTable:
-    """One manifest-published table partitioned by ``partition_column``."""
+    """One table partitioned by ``partition_column``, seen as of the version it first read or last wrote."""
 
     def __init__(self, spark: SparkSession, root: str, partition_column: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_column = partition_column
-        self._summary_cache: tuple[int | None, frozenset[str]] | None = None
-        self._version_cache: dict[int, list] = {}
+        self._version: Version | None = None
+
+    # -- the pointer ---------------------------------------------------------------
+
+    def _path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_current/{name}")
+
+    def _newest(self) -> Version:
+        folder = self._path(".").getParent()
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return Version()
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        numbers = [int(name.removesuffix(".json")) for name in names if name.removesuffix(".json").isdigit()]
+        return self._stored(max(numbers, default=-1))
+
+    def _stored(self, number: int) -> Version:
+        if number < 0:
+            return Version()
+        path = self._path(f"{number}.json")
+        stream = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).open(path)
+        try:
+            stored = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        schema = StructType.fromJson(stored["schema"])
+        return Version(number, dict(stored["folders"]), schema, tuple(stored["runs"]))
+
+    def _claim(self, version: Version) -> bool:
+        """Move the pointer to ``version`` into place; False if its number is taken."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        target, draft = self._path(f"{version.number}.json"), self._path(f"draft-{uuid.uuid4().hex}")
+        stored = {"folders": list(version.folders.items()), "schema": version.schema.jsonValue(), "runs": version.runs}
+        stream = target.getFileSystem(conf).create(draft, False)
+        stream.write(json.dumps(stored).encode())
+        stream.close()
+        options = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+        try:
+            context.rename(draft, target, options)
+        except Exception as refused:
+            if "FileAlreadyExistsException" not in str(refused):
+                raise
+            context.delete(draft, False)
+            return False
+        return True
 
     # -- reading -----------------------------------------------------------------
 
-    def _summary(self) -> tuple[int | None, frozenset[str]]:
-        """Latest version and every run id that published, from one aggregation over the history.
+    def before(self, run: str) -> SnapshotTable:
+        """The table as it was before ``run`` published it, or as it is if the run hasn't."""
+        runs = self.version.runs
+        past = SnapshotTable(self.spark, self.root, self.partition_column)
+        past._version = self._stored(runs.index(run) - 1) if run in runs else self.version
+        return past
 
-        Only these two values reach the driver; the history itself (one row per
-        partition per version) stays in storage however long the table lives.
-        """
-        if self._summary_cache is None:
-            try:
-                history = self.spark.read.schema(
-                    StructType(
-                        [*MANIFEST_SCHEMA.fields, StructField("version", LongType()), StructField("attempt", StringType())]
-                    )
-                ).parquet(f"{self.root}/_manifest")
-                written = F.struct(F.col("_metadata.file_modification_time").alias("written"), "attempt")
-                first = history.select("version", written.alias("by")).groupBy("version").agg(F.min("by").alias("by"))
-                published = first.select("version", "by.attempt")
-                followed = history.join(published, ["version", "attempt"])
-                row = followed.agg(F.max("version"), F.collect_set("run")).first()
-                self._summary_cache = (row[0], frozenset(row[1] or ()))
-            except Exception as exc:  # no manifest written yet
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                self._summary_cache = (None, frozenset())
-        return self._summary_cache
-
-    def _version_rows(self, version: int | None) -> list:
-        """The rows of one manifest version: one per live partition plus a marker row."""
-        if version is None:
-            return []
-        if version not in self._version_cache:
-            path = f"{self.root}/_manifest/version={version}"
-            rows = self.spark.read.schema(
-                StructType([*MANIFEST_SCHEMA.fields, StructField("attempt", StringType())])
-            ).parquet(path).select("*", F.col("_metadata.file_modification_time").alias("written")).collect()
-            _, followed = min((row.written, row.attempt) for row in rows)
-            self._version_cache[version] = [row for row in rows if row.attempt == followed]
-        return self._version_cache[version]
-
-    def latest_version(self) -> int | None:
-        return self._summary()[0]
-
-    def manifest(self, version: int | None = None) -> list[ManifestEntry]:
-        """Entries of one manifest version (the latest by default)."""
-        version = self.latest_version() if version is None else version
-        return [
-            ManifestEntry(r.run, r.part, r.path, r.row_count, r.schema_json)
-            for r in self._version_rows(version)
-            if r.path is not None
-        ]
+    @property
+    def version(self) -> Version:
+        if self._version is None:
+            self._version = self._newest()
+        return self._version
 
-    def runs(self) -> set[str]:
-        """Every write id that has published a version of this table."""
-        return set(self._summary()[1])
-
-    def schema(self, version: int | None = None) -> StructType:
-        """The stored schema of a manifest version (kept even when the version is empty)."""
-        version = self.latest_version() if version is None else version
-        for r in self._version_rows(version):
-            if r.schema_json is not None:
-                return StructType.fromJson(json.loads(r.schema_json))
-        raise FileNotFoundError(f"no published snapshot under {self.root}")
-
-    def read(self, version: int | None = None, parts: set[str | None] | None = None) -> DataFrame:
-        """The table as of a manifest version, with its partition column restored.
+    def exists(self) -> bool:
+        return bool(self.version.folders)
 
-        ``parts`` limits the read to those partitions' folders.
-        """
-        schema = self.schema(version)
-        entries = self.manifest(version)
-        if parts is not None:
-            entries = [e for e in entries if e.part in parts]
-        if not entries:
+    def runs(self) -> set[str]:
+        """Every run that has published a version of this table."""
+        return set(self.version.runs)
+
+    def read(self, parts: set[str | None] | None = None) -> DataFrame:
+        """The table with its partition column restored; ``parts`` limits it to those partitions' folders."""
+        schema, folders = self.version.schema, self.version.folders
+        if schema is None:
+            raise FileNotFoundError(f"no published snapshot under {self.root}")
+        paths = [path for part, path in folders.items() if parts is None or part in parts]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        read_schema = StructType([*schema.fields, StructField("run", StringType())])
-        df = (
-            self.spark.read.schema(read_schema)
-            .option("basePath", f"{self.root}/data")
-            .parquet(*[e.path for e in entries])
-        )
-        return df.drop("run").select(*[f.name for f in schema.fields])
-
-    def exists(self) -> bool:
-        return bool(self.manifest())
+        with_run = StructType([*schema.fields, StructField("run", StringType())])
+        df = self.spark.read.schema(with_run).option("basePath", f"{self.root}/data").parquet(*paths)
+        return df.select(*[f.name for f in schema.fields])
 
     # -- writing -----------------------------------------------------------------
 
-    def write_partitions(self, df: DataFrame, run: str, single: bool = False) -> list[ManifestEntry]:
-        """Write ``df`` partitioned by the partition column into a new run folder.
+    def write_partitions(self, df: DataFrame, run: str, single: bool = False) -> dict[str | None, tuple[str, int]]:
+        """Write ``df`` into new folders; returns folder and row count of each partition. Publishes nothing.
 
         ``single`` says that all rows share one partition value, which then can't spread them over tasks.
-
-        Returns one entry per partition that holds rows; nothing is published yet.
-        The attempt suffix keeps a retried write from colliding with a stopped one.
         """
-        run_dir = f"run={run}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.root}/data/{run_dir}"
+        target = f"{self.root}/data/run={run}-{uuid.uuid4().hex[:8]}"
         ordered = df.select(*[c for c in df.columns if c != self.partition_column], self.partition_column)
         # Rebalance by the partition column: adaptive execution groups each partition's
         # rows into few tasks and splits large ones at the advisory size, so a month
         # becomes a handful of right-sized files instead of one small file per task.
         balanced = ordered.hint("rebalance", *[] if single else [self.partition_column])
         balanced.write.mode("errorifexists").partitionBy(self.partition_column).parquet(target)
-        schema_json = json.dumps(df.schema.jsonValue())
-        # Count what was actually stored, and take each partition's folder from its files.
         written = self.spark.read.schema(ordered.schema).parquet(target).select(
-            F.col(self.partition_column).cast("string").alias("part"),
-            F.col("_metadata.file_path").alias("_file"),
+            F.col(self.partition_column).cast("string").alias("part"), F.col("_metadata.file_path").alias("file")
         )
-        counts = written.groupBy("part").agg(
-            F.count(F.lit(1)).alias("row_count"), F.min("_file").alias("_file")
-        ).collect()
-        entries = [
-            ManifestEntry(run, row.part, row._file.rsplit("/", 1)[0], int(row.row_count), schema_json)
-            for row in counts
-        ]
-        return entries
-
-    def publish(self, entries: list[ManifestEntry], run: str, schema: StructType, replaced: set | None = None) -> int:
-        """Publish ``entries`` as the next manifest version and return its number.
-
-        With ``replaced``, partitions outside that set keep what is published at that moment.
-        """
+        counts = written.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("file").alias("file")).collect()
+        return {row.part: (row.file.rsplit("/", 1)[0], row.n) for row in counts}
+
+    def publish(self, written: dict[str | None, tuple[str, int]], run: str, schema: StructType, replaced: set | None = None) -> None:
+        """Make the written folders current, in place of the partitions in ``replaced`` or of all."""
+        seen, new = self.version, {part: path for part, (path, _) in written.items()}
         while True:
-            self._summary_cache = None
-            latest = self.latest_version()
-            version, attempt = 0 if latest is None else latest + 1, uuid.uuid4().hex
-            kept = [] if replaced is None else [e for e in self.manifest() if e.part not in replaced]
-            rows = [(e.run, e.part, e.path, e.row_count, e.schema_json) for e in kept + entries]
-            # a marker row without a path records the run and schema, so an empty version is readable
-            rows.append((run, None, None, 0, json.dumps(schema.jsonValue())))
-            manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-            manifest.write.parquet(f"{self.root}/_manifest/version={version}/attempt={attempt}")
-            self._summary_cache = None
-            self._version_cache.clear()
-            if run in self.runs():
-                return version
-
-    def replace(self, df: DataFrame, run: str) -> list[ManifestEntry]:
-        """Write ``df`` as the complete new version of the table and publish it."""
-        entries = self.write_partitions(df, run)
-        self.publish(entries, run, df.schema)
-        return entries
-
-    def replace_partitions(self, df: DataFrame, parts: set[str | None], run: str) -> list[ManifestEntry]:
-        """Rewrite exactly the partitions named in ``parts`` from ``df``.
-
-        Partitions outside ``parts`` keep their published folders; a partition in
-        ``parts`` for which ``df`` has no rows is dropped from the table.
-        ``df`` must only hold rows of partitions in ``parts``.
+            newest = self._newest()
+            touched = {*seen.folders, *newest.folders} if replaced is None else replaced
+            if any(seen.folders.get(part) != newest.folders.get(part) for part in touched):
+                raise ConcurrentRefresh(f"{self.root} was refreshed by {newest.runs[-1]} in the meantime")
+            kept = {part: path for part, path in newest.folders.items() if part not in touched}
+            version = Version(newest.number + 1, kept | new, schema, (*newest.runs, run))
+            if self._claim(version):
+                self._version = version
+                return
+
+    def replace(self, df: DataFrame, run: str) -> dict[str | None, int]:
+        """Write ``df`` as the complete new version of the table; returns its rows per partition."""
+        written = self.write_partitions(df, run)
+        self.publish(written, run, df.schema)
+        return {part: n for part, (_, n) in written.items()}
+
+    def replace_partitions(self, df: DataFrame, parts: set[str | None], run: str) -> dict[str | None, int]:
+        """Rewrite exactly the partitions in ``parts`` from ``df``, which holds rows of no others.
+
+        A partition for which ``df`` has no rows is dropped from the table. Returns the new rows per partition.
         """
-        new_entries = self.write_partitions(df, run, single=len(parts) == 1)
-        self.publish(new_entries, run, df.schema, replaced=parts)
-        return new_entries
-
+        written = self.write_partitions(df, run, single=len(parts) == 1)
+        self.publish(written, run, df.schema, parts)
+        return {part: n for part, (_, n) in written.items()}

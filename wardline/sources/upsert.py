@@ -56,6 +56,10 @@ class CurrentLinesStore:
         self.table.replace_partitions(merged, touched, batch_id)
         return True
 
+    def before(self, batch_id: str) -> DataFrame:
+        """The lines as they were before a batch, or as they are if it wasn't applied."""
+        return self.table.before(batch_id).read().drop("id_range")
+
     def read(self) -> DataFrame:
         """The current lines, one row per id, without the range column."""
         return self.table.read().drop("id_range")
