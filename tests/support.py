@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from wardline.sources.schemas import TABLE_NAMES
+from wardline.sources.schemas import EXTRA_TABLE_NAMES, TABLE_NAMES
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in TABLE_NAMES + EXTRA_TABLE_NAMES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 

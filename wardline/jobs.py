@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import draws
 from wardline.functions.rules import DEFAULT_AS_OF
-from wardline.plans import activity, checks, collections, combined, dashboard, derive, revenue, views
+from wardline.plans import activity, allocations, checks, collections, combined, dashboard, derive, past, revenue, views
 from wardline.sources import refresh
 from wardline.sources.ingest import ingest_extract
 from wardline.sources.snapshots import work_root
@@ -443,6 +443,57 @@ def keyed_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("id", draws.keyed_draw(F.col("id"), "payer", 100, 42).alias("draw"))
 
 
+# --- past states ---------------------------------------------------------------------
+
+
+def views_as_of_past_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store revenue, receivables and admissions as of 2024-07-01; returns rows and totals per month."""
+    t, root = load_tables(spark, data_dir), work_root(spark, "views-as-of-2024-07-01")
+    then = past.past_views(
+        t.statements, t.statement_history, t.admissions, t.admission_history, t.bill_lines, t.visits, dt.date(2024, 7, 1)
+    )
+    refresh.store_views(spark, then, root)
+    return past.monthly_totals({name: refresh.snapshot(spark, root, name).read() for name in then})
+
+
+def revenue_restatement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issued revenue per month at its close and today: lines added, removed and re-priced since."""
+    t = load_tables(spark, data_dir)
+    return past.revenue_restatement(t.statements, t.statement_history, t.bill_lines)
+
+
+# --- collections per bill line -----------------------------------------------------------
+
+
+def _allocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return allocations.allocated_collections(t.receipts, t.receipt_allocations, t.bill_lines)
+
+
+def allocated_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every collected receipt split over its bill lines; allocations to correct are written as tables."""
+    t, root = load_tables(spark, data_dir), work_root(spark, "allocation-findings")
+    too_much = allocations.overallocated_receipts(t.receipts, t.receipt_allocations)
+    too_much.write.parquet(f"{root}/overallocated_receipts")
+    unknown = allocations.allocations_to_unknown_lines(t.receipt_allocations, t.bill_lines)
+    unknown.write.parquet(f"{root}/allocations_to_unknown_lines")
+    return _allocated(spark, data_dir)
+
+
+def collections_by_department_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected against to-collect per department and doctor."""
+    t = load_tables(spark, data_dir)
+    owed = views.receivable_lines(t.bill_lines, t.statements)
+    return allocations.collections_by_department_doctor(owed, _allocated(spark, data_dir), t.lookups, t.staff)
+
+
+def receivables_aging_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What patients still owe per department and age of the bill on the reporting date."""
+    t = load_tables(spark, data_dir)
+    owed = views.receivable_lines(t.bill_lines, t.statements)
+    return allocations.receivables_aging_by_department(owed, _allocated(spark, data_dir), DEFAULT_AS_OF)
+
+
 # --- loading, merging and refreshing -------------------------------------------------
 
 

@@ -114,26 +114,36 @@ def stored_manifest(spark: SparkSession, root: str, view_names: Sequence[str]) -
     return manifest_of({name: snapshot(spark, root, name).read() for name in view_names})
 
 
-def full_refresh(
+def store_views(
     spark: SparkSession,
     views: Mapping[str, DataFrame],
     root: str,
     run_id: str | None = None,
     parallel_writes: int = DEFAULT_PARALLEL_WRITES,
-) -> DataFrame:
-    """Write every view as a complete new snapshot and publish each one when it is done.
-
-    Returns the stored manifest: one row per (view, month) holding rows.
-    """
+) -> None:
+    """Write every view as a complete new snapshot, without touching the names that SQL users read."""
     run_id = run_id or uuid.uuid4().hex
 
     def refresh_one(name: str, df: DataFrame) -> None:
         table = snapshot(spark, root, name)
-        if run_id in table.runs():
-            return  # published by this run before it was stopped
-        table.replace(with_month(name, df), run_id)
+        if run_id not in table.runs():  # else published by this run before it was stopped
+            table.replace(with_month(name, df), run_id)
 
     run_all({name: (lambda n=name, d=df: refresh_one(n, d)) for name, df in views.items()}, parallel_writes)
+
+
+def full_refresh(
+    spark: SparkSession,
+    views: Mapping[str, DataFrame],
+    root: str,
+    run_id: str | None = None,
+    parallel_writes: int = DEFAULT_PARALLEL_WRITES,
+) -> DataFrame:
+    """Write every view as a complete new snapshot and publish each one when it is done.
+
+    Returns the stored manifest: one row per (view, month) holding rows.
+    """
+    store_views(spark, views, root, run_id, parallel_writes)
     return manifest_of(publish_for_sql(spark, root, list(views)))
 
 

@@ -132,6 +132,24 @@ SCHEMAS: dict[str, StructType] = {
         ("status", IntegerType()),
         ("date", TimestampNTZType()),
     ),
+    "statement_history": _schema(
+        ("id", LongType()),
+        ("statement_id", LongType()),
+        ("status", IntegerType()),
+        ("changed_at", TimestampNTZType()),
+    ),
+    "admission_history": _schema(
+        ("id", LongType()),
+        ("admission_id", LongType()),
+        ("status", IntegerType()),
+        ("changed_at", TimestampNTZType()),
+    ),
+    "receipt_allocations": _schema(
+        ("id", LongType()),
+        ("receipt_id", LongType()),
+        ("bill_line_id", LongType()),
+        ("amount", MONEY),
+    ),
 }
 
 # Load order of the extract: small lookup tables first, then the event tables.
@@ -149,6 +167,9 @@ TABLE_NAMES: tuple[str, ...] = (
     "appointments",
 )
 
+# Logs and links that some reports read beside the tables above.
+EXTRA_TABLE_NAMES: tuple[str, ...] = ("statement_history", "admission_history", "receipt_allocations")
+
 # Tables carrying a status code, histogrammed after each load.
 STATUS_TABLES: tuple[str, ...] = (
     "beds",

@@ -58,7 +58,8 @@ class CurrentLinesStore:
 
     def before(self, batch_id: str) -> DataFrame:
         """The lines as they were before a batch, or as they are if it wasn't applied."""
-        return self.table.before(batch_id).read().drop("id_range")
+        past = self.table.before(batch_id)
+        return past.read().drop("id_range") if past.version.schema else self.read().limit(0)
 
     def read(self) -> DataFrame:
         """The current lines, one row per id, without the range column."""
