@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from wardline.functions import draws
 from wardline.functions.rules import DEFAULT_AS_OF
-from wardline.plans import activity, allocations, checks, collections, combined, dashboard, derive, past, revenue, views
+from wardline.plans import activity, allocations, checks, collections, combined, dashboard, derive, past, revenue, star, views, waits
 from wardline.sources import refresh
 from wardline.sources.ingest import ingest_extract
+from wardline.sources.publication import publish_validated
 from wardline.sources.snapshots import work_root
 from wardline.sources.tables import conform, load_tables
 from wardline.sources.upsert import CurrentLinesStore, merge_feed
+from wardline.streaming.bed_board import stream_bed_board
 from wardline.streaming.collections_stream import stream_collection_lines
 from wardline.streaming.visit_stream import stream_daily_visit_counts
 from wardline.synth import generators as G
@@ -462,6 +464,12 @@ def revenue_restatement_by_month(spark: SparkSession, data_dir: str) -> DataFram
     return past.revenue_restatement(t.statements, t.statement_history, t.bill_lines)
 
 
+def discharge_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waits of inpatients per ward class in each step from admission to final discharge."""
+    t = load_tables(spark, data_dir)
+    return waits.discharge_step_times(t.admission_history, t.admissions, t.beds)
+
+
 # --- collections per bill line -----------------------------------------------------------
 
 
@@ -523,6 +531,17 @@ def incremental_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.incremental_refresh(spark, views_, root, dt.date(2024, 10, 1), dt.date(2024, 12, 1))
 
 
+def validated_view_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the seven views, check the stored rows, and publish those that pass; returns the checks."""
+    return publish_validated(spark, load_tables(spark, data_dir).all(), work_root(spark, "validated-views"), DEFAULT_AS_OF)
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write facts and complete dimensions; returns how many references take the unknown row."""
+    tables = load_tables(spark, data_dir).all()
+    return star.build_star(spark, tables, refresh.curated_views(tables, DEFAULT_AS_OF), work_root(spark, "star"))
+
+
 def dashboard_measures_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the view snapshots, then store every dashboard measure computed from them."""
     t = load_tables(spark, data_dir)
@@ -569,6 +588,12 @@ def visit_stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_bed_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the admission status log into the stored bed board; returns the board."""
+    t = load_tables(spark, data_dir)
+    return stream_bed_board(spark, _stream_path(data_dir, "admission_history"), t.admissions, t.beds, work_root(spark, "bed-board"))
+
+
 # --- synthetic tables -------------------------------------------------------------------
 
 

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+RUNS_REMEMBERED = 1000
+
+
 class ConcurrentRefresh(RuntimeError):
     """Another writer replaced the same partitions since this one read the table."""
 
@@ -39,7 +42,7 @@ def work_root(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """What a pointer says: the folder of every partition, the table's schema, and the runs so far."""
+    """What a pointer says: the folder of every partition, the table's schema, and the latest runs."""
 
     number: int = -1
     folders: dict[str | None, str] = field(default_factory=dict)
@@ -107,7 +110,7 @@ class SnapshotTable:
         """The table as it was before ``run`` published it, or as it is if the run hasn't."""
         runs = self.version.runs
         past = SnapshotTable(self.spark, self.root, self.partition_column)
-        past._version = self._stored(runs.index(run) - 1) if run in runs else self.version
+        past._version = self._stored(self.version.number - len(runs) + runs.index(run)) if run in runs else self.version
         return past
 
     @property
@@ -120,7 +123,7 @@ class SnapshotTable:
         return bool(self.version.folders)
 
     def runs(self) -> set[str]:
-        """Every run that has published a version of this table."""
+        """The latest runs that have published a version of this table."""
         return set(self.version.runs)
 
     def read(self, parts: set[str | None] | None = None) -> DataFrame:
@@ -155,6 +158,12 @@ class SnapshotTable:
         counts = written.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("file").alias("file")).collect()
         return {row.part: (row.file.rsplit("/", 1)[0], row.n) for row in counts}
 
+    def unpublished(self, written: dict[str | None, tuple[str, int]], schema: StructType) -> DataFrame:
+        """The rows of folders that were written but not published yet."""
+        draft = SnapshotTable(self.spark, self.root, self.partition_column)
+        draft._version = Version(0, {part: path for part, (path, _) in written.items()}, schema)
+        return draft.read()
+
     def publish(self, written: dict[str | None, tuple[str, int]], run: str, schema: StructType, replaced: set | None = None) -> None:
         """Make the written folders current, in place of the partitions in ``replaced`` or of all."""
         seen, new = self.version, {part: path for part, (path, _) in written.items()}
@@ -164,7 +173,7 @@ class SnapshotTable:
             if any(seen.folders.get(part) != newest.folders.get(part) for part in touched):
                 raise ConcurrentRefresh(f"{self.root} was refreshed by {newest.runs[-1]} in the meantime")
             kept = {part: path for part, path in newest.folders.items() if part not in touched}
-            version = Version(newest.number + 1, kept | new, schema, (*newest.runs, run))
+            version = Version(newest.number + 1, kept | new, schema, (*newest.runs, run)[-RUNS_REMEMBERED:])
             if self._claim(version):
                 self._version = version
                 return
