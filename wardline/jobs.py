@@ -8,15 +8,17 @@ and return lazy DataFrames; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import draws
 from wardline.functions.rules import DEFAULT_AS_OF
-from wardline.plans import activity, allocations, checks, collections, combined, dashboard, derive, past, revenue, star, views, waits
+from wardline.plans import activity, allocations, checks, collections, combined, dashboard, derive, encounter_checks, past, revenue, star, views, waits
 from wardline.sources import refresh
 from wardline.sources.ingest import ingest_extract
+from wardline.sources.pseudonyms import write_pseudonymised
 from wardline.sources.publication import publish_validated
 from wardline.sources.snapshots import work_root
 from wardline.sources.tables import conform, load_tables
@@ -464,6 +466,17 @@ def revenue_restatement_by_month(spark: SparkSession, data_dir: str) -> DataFram
     return past.revenue_restatement(t.statements, t.statement_history, t.bill_lines)
 
 
+def unbilled_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished visits and stays never billed, billed without services, or billed twice."""
+    t = load_tables(spark, data_dir)
+    return encounter_checks.unbilled_encounters(t.visits, t.admissions, t.statements, t.bill_lines)
+
+
+def bed_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which one bed was booked for several stays at once."""
+    return encounter_checks.bed_double_bookings(load_tables(spark, data_dir).admissions, DEFAULT_AS_OF)
+
+
 def discharge_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waits of inpatients per ward class in each step from admission to final discharge."""
     t = load_tables(spark, data_dir)
@@ -536,6 +549,15 @@ def validated_view_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_validated(spark, load_tables(spark, data_dir).all(), work_root(spark, "validated-views"), DEFAULT_AS_OF)
 
 
+def pseudonymised_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the extract without recognisable persons; returns its patients and their links.
+
+    The setting ``wardline.pseudonym.secret`` keeps new ids the same between runs; without it they differ.
+    """
+    secret = spark.conf.get("wardline.pseudonym.secret", None) or secrets.token_hex(32)
+    return write_pseudonymised(spark, load_tables(spark, data_dir).all(), work_root(spark, "pseudonymised"), secret)
+
+
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write facts and complete dimensions; returns how many references take the unknown row."""
     tables = load_tables(spark, data_dir).all()
