@@ -116,10 +116,10 @@ class Automaton:
         # unseen words are one kind of word, as frequent as words that training texts hold once
         unseen = (words["once"] + 1) / (words["tokens"] + 1 + (words["distinct"] > 0))
         probability = np.where(counts > 0, (1 - unseen) * counts / max(words["tokens"], 1), unseen)
-        self.size = np.append(np.repeat(np.arange(1, len(first)), np.diff(first)), 0)
-        self.failure = np.where(self.size > 1, np.append(block.shorter, n), n)
+        self.size = np.append(np.repeat(np.arange(1, len(first), dtype=np.int8), np.diff(first)), np.int8(0))
+        self.failure = np.where(self.size > 1, np.append(block.shorter, np.int32(n)), np.int32(n))
         self.penalty = np.zeros(n + 1)
-        self.following = np.where(self.known, np.arange(n + 1), n)
+        self.following = np.where(self.known, np.arange(n + 1, dtype=np.int32), np.int32(n))
         for k, prior in enumerate(priors, 1):
             ngram, state = slice(first[k], first[k + 1]), slice(first[k - 1], first[k])
             history, shorter = counts[block.history[ngram]], probability[block.shorter[ngram]]
@@ -127,7 +127,7 @@ class Automaton:
             probability[ngram] = (counts[ngram] + prior * shorter) / (history + prior)
         # the longest n-grams are arcs only and lead to the state of their last words
         self.following[first[-2] : n] = self.following[block.shorter[first[-2] :]]
-        self.log = np.log10(probability)
+        self.log = np.log10(probability, out=probability)
 
     def scores(self) -> np.ndarray:
         """The log10 probability of each text; all texts of the block take a step at a time."""
