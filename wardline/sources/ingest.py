@@ -6,7 +6,7 @@ written typed as that day's partition of the table (``load_date``). Earlier
 loads stay as their own partitions. The constraint findings over the written
 rows are stored as a table of their own.
 
-Loads are published through snapshot manifests, so a load stopped part-way
+Loads are published as snapshot tables, so a load stopped part-way
 and restarted with the same ``run_id`` keeps the tables it already published
 and writes the rest; a second load of the same date under another run id is
 refused instead of overwriting the first.
