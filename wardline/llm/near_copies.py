@@ -2,12 +2,12 @@
 
 Texts with the same set of shingles form a class and are compared only once. A
 class's sketch is cut into bands; classes that agree on a band are candidates. Within
-a band every class meets the first few of a global random order, its pivots, which is
-every pair in a small band and grows linearly in a large one. Sketches estimate the
-similarity of the candidates, and what may reach the threshold is confirmed on the full
-sets: first one link per class, then whatever still lies in different components. Large
-bands that span several components after the first links are then compared in full, block
-against block, so that pivots never decide what is a link.
+a band every class first meets one pivot, the first class in a global random order.
+Sketches estimate the similarity of the candidates, and what may reach the threshold is
+confirmed on the full sets, one link per class. Only bands that still span several
+components go on: there, classes meet more pivots in other components, which is every open
+pair of a small band. Large bands that span several components even then are compared in
+full, block against block, so that pivots never decide what is a link.
 """
 
 from __future__ import annotations
@@ -85,20 +85,40 @@ def _bands() -> Column:
     )
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of classes that share a band, ``b`` being one of its pivots."""
-    members = classes.select("node", F.xxhash64("node").alias("draw"), F.explode(_bands()).alias("band"))
-    in_turn = Window.partitionBy("band").orderBy("draw", "node")
+def _members(classes: DataFrame, *columns: str) -> DataFrame:
+    """A row per class and band of its sketch; ``draw`` places the class in the random order."""
+    return classes.select("node", *columns, F.xxhash64("node").alias("draw"), F.explode(_bands()).alias("band"))
+
+
+def _first_pairs(classes: DataFrame) -> DataFrame:
+    """Every class (``a``) with the first pivot (``b``) of each band that it shares."""
+    members = _members(classes)
+    first = (
+        members.groupBy("band")
+        .agg(F.min(F.struct("draw", "node")).alias("pivot"), F.count(F.lit(1)).alias("company"))
+        .filter("company > 1")
+    )
+    return (
+        members.join(first, "band")
+        .filter(F.col("node") != F.col("pivot.node"))
+        .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"), F.col("pivot.draw").alias("pivot_draw"))
+        .distinct()
+    )
+
+
+def _pairs_apart(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Classes with up to ``PIVOTS`` pivots of their bands, as far as these lie in other components."""
+    members = _members(classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "root")
+    spread = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    members = stored(members.join(spread.select("band"), "band"), "spread-bands")
     pivots = (
-        members.withColumn("turn", F.row_number().over(in_turn))
+        members.withColumn("turn", F.row_number().over(Window.partitionBy("band").orderBy("draw", "node")))
         .filter(F.col("turn") <= PIVOTS)
-        .withColumn("company", F.count(F.lit(1)).over(Window.partitionBy("band")))
-        .filter("company > 1")
-        .select("band", F.col("node").alias("b"), F.col("draw").alias("pivot_draw"))
+        .select("band", F.col("node").alias("b"), F.col("draw").alias("pivot_draw"), F.col("root").alias("pivot_root"))
     )
     return (
         members.join(pivots, "band")
-        .filter(F.struct("draw", "node") > F.struct("pivot_draw", "b"))
+        .filter((F.struct("draw", "node") > F.struct("pivot_draw", "b")) & (F.col("root") != F.col("pivot_root")))
         .select(F.col("node").alias("a"), "b", "pivot_draw")
         .distinct()
     )
@@ -216,8 +236,9 @@ def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), documents)
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -263,22 +284,14 @@ def group_near_copies(
         .agg(F.min(F.struct("id", "text_id")).alias("node"), F.first("sketch").alias("sketch")),
         "text-classes",
     )
-    candidates = stored(_estimated(_candidates(classes), classes, least), "candidate-links")
-    texts = _texts_of(candidates.select(F.explode(F.array("a", "b")).alias("node")), documents)
+    candidates = stored(_estimated(_first_pairs(classes), classes, least), "candidate-links")
     # one link per class: to the first pivot that looks similar beyond doubt, else to the most similar one
-    choice = F.when(F.col("estimate") >= least + ESTIMATE_MARGIN / 3, F.struct(F.lit(0.0), "pivot_draw")).otherwise(
-        F.struct(-F.col("estimate"), "pivot_draw")
-    )
-    likely = candidates.groupBy("a").agg(F.min_by("b", F.struct(F.col("estimate") < least + ESTIMATE_MARGIN / 3, choice)).alias("b"))
-    links = stored(_confirmed(likely, texts, shingle_words, min_similarity_percent), "links")
-    roots = components(links)
-    of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in ("a", "b")}
-    apart = (
-        candidates.join(of["a"], "a", "left").join(of["b"], "b", "left")
-        .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-        .select("a", "b")
-    )
-    links = links.union(stored(_confirmed(apart, texts, shingle_words, min_similarity_percent), "links"))
+    doubtful = F.col("estimate") < least + ESTIMATE_MARGIN / 3
+    choice = F.struct(doubtful, F.when(doubtful, -F.col("estimate")).otherwise(0.0), "pivot_draw")
+    likely = stored(candidates.groupBy("a").agg(F.min_by("b", choice).alias("b")), "candidate-links")
+    links = stored(_confirmed(likely, documents, shingle_words, min_similarity_percent), "links")
+    apart = stored(_estimated(_pairs_apart(classes, components(links)), classes, least), "candidate-links")
+    links = links.union(stored(_confirmed(apart, documents, shingle_words, min_similarity_percent), "links"))
     roots = components(links)
     rest = stored(_beyond_pivots(documents, classes, roots, shingle_words, min_similarity_percent), "links")
     if not rest.isEmpty():
