@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 
 from wardline.functions import draws
 from wardline.functions.rules import DEFAULT_AS_OF
-from wardline.plans import activity, allocations, checks, collections, combined, dashboard, derive, encounter_checks, past, revenue, star, views, waits
+from wardline.plans import activity, allocations, checks, collections, combined, dashboard, derive, encounter_checks, past, revenue, revenue_cube, star, views, waits
 from wardline.sources import refresh
 from wardline.sources.ingest import ingest_extract
 from wardline.sources.pseudonyms import write_pseudonymised
 from wardline.sources.publication import publish_validated
 from wardline.sources.snapshots import work_root
+from wardline.sources.staff_history import record_staff_measures
 from wardline.sources.tables import conform, load_tables
 from wardline.sources.upsert import CurrentLinesStore, merge_feed
 from wardline.streaming.bed_board import stream_bed_board
 from wardline.streaming.collections_stream import stream_collection_lines
 from wardline.streaming.visit_stream import stream_daily_visit_counts
 from wardline.synth import generators as G
+from wardline.synth.database import build_database
 
 
 def _revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +184,12 @@ def payer_claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payer_claim_aging(_revenue_lines(spark, data_dir), t.lookups, DEFAULT_AS_OF)
 
 
+def revenue_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store issued revenue for every combination of the page's filters; returns the stored table."""
+    cube = revenue_cube.revenue_cube(_revenue_lines(spark, data_dir))
+    return revenue_cube.store_cube(cube, work_root(spark, "revenue-cube"))
+
+
 # --- collections page ------------------------------------------------------------
 
 
@@ -515,6 +523,13 @@ def receivables_aging_by_department(spark: SparkSession, data_dir: str) -> DataF
     return allocations.receivables_aging_by_department(owed, _allocated(spark, data_dir), DEFAULT_AS_OF)
 
 
+def unapplied_cash_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open bill lines paid with money that receipts of the same bill left without a line."""
+    t = load_tables(spark, data_dir)
+    owed = views.receivable_lines(t.bill_lines, t.statements)
+    return allocations.unapplied_cash_matching(owed, _allocated(spark, data_dir), t.receipts)
+
+
 # --- loading, merging and refreshing -------------------------------------------------
 
 
@@ -564,6 +579,13 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_star(spark, tables, refresh.curated_views(tables, DEFAULT_AS_OF), work_root(spark, "star"))
 
 
+def staff_measures_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the staff measures of two reporting dates in a row; returns both from the stored history."""
+    tables, root = load_tables(spark, data_dir).all(), work_root(spark, "staff-measures")
+    record_staff_measures(spark, tables, DEFAULT_AS_OF - dt.timedelta(days=1), root)
+    return record_staff_measures(spark, tables, DEFAULT_AS_OF, root)
+
+
 def dashboard_measures_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the view snapshots, then store every dashboard measure computed from them."""
     t = load_tables(spark, data_dir)
@@ -647,3 +669,8 @@ def synth_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in past and future bookings for the given patients."""
     t = load_tables(spark, data_dir)
     return conform(G.synth_appointments(t.patients, t.staff), "appointments")
+
+
+def demo_database_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a made-up hospital database three times the size of the given one; returns its checks."""
+    return build_database(spark, load_tables(spark, data_dir).all(), work_root(spark, "demo-database"), 3)

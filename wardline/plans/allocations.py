@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import rules as R
@@ -90,31 +90,87 @@ def collections_by_department_doctor(
     )
 
 
-def receivables_aging_by_department(
-    receivables: DataFrame, allocated: DataFrame, as_of: dt.date | str | None = R.DEFAULT_AS_OF
-) -> DataFrame:
-    """What patients still owe per department and age of the bill, after the money tied to each line.
+def open_lines(receivables: DataFrame, allocated: DataFrame) -> DataFrame:
+    """The receivable lines that aren't paid in full, with their ``open_amount``.
 
     An overpaid line doesn't lower what is open on another.
     """
     paid = allocated.where(F.col("bill_line_id").isNotNull()).groupBy(F.col("bill_line_id").alias("id")).agg(
         F.sum("amount").alias("paid")
     )
-    days = F.date_diff(R.as_of_date(as_of), F.col("date_key"))
-    band = F.lit(OPEN_AGE_OLDEST)
-    for label, last in reversed(OPEN_AGE_BANDS):
-        band = F.when(days <= last, label).otherwise(band)
-    open_lines = (
+    return (
         receivables.join(paid, "id", "left")
         .withColumn("open_amount", F.col("net_amount") - F.coalesce("paid", F.lit(0)))
         .where(F.col("open_amount") > 0)
     )
-    return open_lines.groupBy("section_id", band.alias("band")).agg(
+
+
+def receivables_aging_by_department(
+    receivables: DataFrame, allocated: DataFrame, as_of: dt.date | str | None = R.DEFAULT_AS_OF
+) -> DataFrame:
+    """What patients still owe per department and age of the bill, after the money tied to each line."""
+    days = F.date_diff(R.as_of_date(as_of), F.col("date_key"))
+    band = F.lit(OPEN_AGE_OLDEST)
+    for label, last in reversed(OPEN_AGE_BANDS):
+        band = F.when(days <= last, label).otherwise(band)
+    return open_lines(receivables, allocated).groupBy("section_id", band.alias("band")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("patient_id").alias("patients"),
         F.sum("open_amount").cast("decimal(24,2)").alias("open_amount"),
     )
 
 
+def free_money(receivables: DataFrame, allocated: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per receipt with money that pays no receivable line: its bill, date and ``free_amount`` above 0.
+
+    Refunds and receipts allocated beyond their amount have less than nothing to give. They use
+    up the free money of their bill's other receipts first, that of the latest before the rest.
+    """
+    unapplied = (
+        allocated.join(receivables.select(F.col("id").alias("bill_line_id")), "bill_line_id", "left_anti")
+        .groupBy("receipt_id")
+        .agg(F.sum("amount").cast("decimal(24,2)").alias("amount"))
+    )
+    bills = V.collected_receipts(receipts).select(F.col("id").alias("receipt_id"), "statement_id", "created_date")
+    bill, nothing = Window.partitionBy("statement_id"), F.lit(0).cast("decimal(24,2)")
+    latest_first = bill.orderBy(F.desc("created_date"), F.desc("receipt_id")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        bills.join(unapplied.where("amount != 0"), "receipt_id")
+        .withColumn("credit", F.greatest("amount", nothing))
+        .withColumn("missing", F.sum(F.greatest(-F.col("amount"), nothing)).over(bill))
+        .withColumn("missing", F.col("missing") - F.sum("credit").over(latest_first) + F.col("credit"))
+        .withColumn("free_amount", F.col("credit") - F.least("credit", F.greatest("missing", nothing)))
+        .where("free_amount > 0")
+        .select("receipt_id", "statement_id", "created_date", "free_amount")
+    )
+
+
+def unapplied_cash_matching(receivables: DataFrame, allocated: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Pays open lines with the free money of receipts on the same bill, both from the oldest on.
+
+    Lay a bill's free receipts end to end, and its open lines beside them: a receipt pays a line
+    where the two overlap. Every overlap begins where a receipt or a line begins, so one sorted
+    pass over these beginnings finds all of them, without joining receipts to lines. A bill is
+    sorted in one task, which spills if it has to.
+    """
+
+    def laid_out(items: DataFrame, key: str, amount: str) -> DataFrame:
+        oldest_first = Window.partitionBy("statement_id").orderBy("created_date", key)
+        end = F.sum(amount).over(oldest_first.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(34,2)")
+        return items.select("statement_id", key, end.alias(f"{key}_end"), (end - F.col(amount)).alias("begin"))
+
+    lines = open_lines(receivables, allocated).withColumnRenamed("id", "bill_line_id")
+    begins = laid_out(free_money(receivables, allocated, receipts), "receipt_id", "free_amount").unionByName(
+        laid_out(lines, "bill_line_id", "open_amount"), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("statement_id").orderBy("begin").rowsBetween(Window.unboundedPreceding, 0)
+    current = {c: F.last(c, ignorenulls=True).over(so_far) for c in begins.columns if c not in ("statement_id", "begin")}
+    end = F.least("receipt_id_end", "bill_line_id_end")
+    return begins.withColumns(current).where(F.col("receipt_id").isNotNull() & F.col("bill_line_id").isNotNull() & (end > F.col("begin"))).select(
+        "receipt_id", "bill_line_id", "statement_id", (end - F.col("begin")).cast("decimal(22,2)").alias("amount"),
+        (F.col("bill_line_id_end") - end).cast("decimal(22,2)").alias("open_after"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same reports in SQL over the raw tables.
 
@@ -165,3 +221,26 @@ SELECT section_id,
        count(*) AS lines, count(DISTINCT patient_id) AS patients, CAST(sum(amount) AS DECIMAL(24,2)) AS open_amount
 FROM due WHERE amount > 0 GROUP BY ALL
 """
+
+UNAPPLIED_CASH_MATCHING_SQL = f"""{_PARTS_SQL},
+money AS (
+  SELECT r.id, r.statement_id, r.created_date, sum(a.amount) AS amount
+  FROM allocated a JOIN receipt r ON r.id = receipt_id
+  WHERE NOT EXISTS (SELECT 1 FROM owed WHERE owed.id = bill_line_id) GROUP BY ALL),
+later AS (
+  SELECT *, coalesce(sum(greatest(amount, 0)) OVER (
+              PARTITION BY statement_id ORDER BY created_date DESC, id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS later,
+         sum(greatest(-amount, 0)) OVER (PARTITION BY statement_id) AS missing
+  FROM money),
+free AS (SELECT *, amount - least(amount, greatest(missing - later, 0)) AS free FROM later WHERE amount > 0),
+paying AS (SELECT *, sum(free) OVER (PARTITION BY statement_id ORDER BY created_date, id) AS upto FROM free WHERE free > 0),
+due AS (
+  SELECT id, statement_id, created_date,
+         net_amount - coalesce((SELECT sum(amount) FROM allocated WHERE bill_line_id = owed.id), 0) AS due FROM owed),
+unpaid AS (SELECT *, sum(due) OVER (PARTITION BY statement_id ORDER BY created_date, id) AS upto FROM due WHERE due > 0)
+SELECT p.id AS receipt_id, u.id AS bill_line_id, statement_id,
+       CAST(least(p.upto, u.upto) - greatest(p.upto - free, u.upto - due) AS DECIMAL(22,2)) AS amount,
+       CAST(u.upto - least(p.upto, u.upto) AS DECIMAL(22,2)) AS open_after
+FROM paying p JOIN unpaid u USING (statement_id)
+WHERE least(p.upto, u.upto) > greatest(p.upto - free, u.upto - due)
+"""
