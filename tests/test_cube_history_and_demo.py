@@ -46,6 +46,20 @@ def test_a_slice_tells_no_payer_from_all_payers(spark, small_dir):
         revenue_cube.slice_cube(cube, {"ward": 1})
 
 
+def test_cube_sums_a_patients_lines_without_copying_patients_per_subset(spark):
+    """Made-up lines: patient 1 sees two doctors of a department, and one line has no patient."""
+    lines = spark.sql("select date'2024-03-01' billing_date, 5L section_id, staff staff_id, payer payer_id, 'Cash' revenue_type, patient patient_id, "
+                      "10.00BD gross_amount, 9.00BD net_amount, 1.00BD discount_amt from values "
+                      "(1L, null, 1L), (1L, 7L, 1L), (2L, null, 1L), (2L, null, 2L), (2L, null, null) as t(staff, payer, patient)")
+    cube = revenue_cube.revenue_cube(lines)
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    found = {(row.filters, row.staff_id, row.payer_id): (row.lines, row.patients) for row in cube.collect()}
+    assert len({filters for filters, _, _ in found}) == 32
+    assert found["", None, None] == found["section_id", None, None] == (5, 2)
+    assert (found["staff_id", 1, None], found["staff_id", 2, None]) == ((2, 1), (3, 2))
+    assert (found["payer_id", None, None], found["payer_id", None, 7]) == ((4, 2), (1, 1))
+
+
 def test_recording_a_date_again_replaces_only_its_rows(spark, small_dir, scratch):
     tables = load_tables(spark, small_dir).all()
     days = [dt.date(2024, 7, 1), dt.date(2025, 1, 1)]
