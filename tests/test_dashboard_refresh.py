@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag
 from wardline import jobs
+from wardline.operators.current import current_bill_lines
 from wardline.plans import dashboard
 from wardline.sources import refresh
 from wardline.sources.tables import load_tables
@@ -73,6 +74,17 @@ def test_nightly_run_restarts_where_it_stopped(spark, small_dir, scratch):
     assert bag(tuple(r) for r in rerun.collect()) == bag(tuple(r) for r in summary.collect())
 
 
+def test_nightly_run_merges_a_delivery_of_several_years_at_once(spark, small_dir, scratch):
+    from wardline.sources.upsert import CurrentLinesStore
+
+    feed = load_tables(spark, small_dir).bill_lines
+    assert feed.select(F.year("updated_at")).distinct().count() > 1
+    dashboard.nightly_refresh(spark, small_dir, scratch)
+    store = CurrentLinesStore(spark, f"{scratch}/current_lines")
+    assert store.table.version.number == 0  # written once, not once per year
+    same(store.read(), current_bill_lines(feed))
+
+
 def test_second_load_of_a_date_is_refused(spark, small_dir, scratch):
     import pytest
 

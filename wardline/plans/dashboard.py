@@ -14,7 +14,7 @@ from wardline.sources.concurrency import run_all
 from wardline.sources.ingest import ingest_extract, ingested_tables
 from wardline.sources.refresh import curated_views, full_refresh, read_view, stored_manifest
 from wardline.sources.snapshots import SnapshotTable
-from wardline.sources.upsert import CurrentLinesStore, merge_feed
+from wardline.sources.upsert import CurrentLinesStore
 
 
 def dashboard_measures(
@@ -147,8 +147,8 @@ def nightly_refresh(
     summary = ingest_extract(spark, extract_dir, f"{root}/extract", as_of, run_id)
     tables = ingested_tables(spark, f"{root}/extract", as_of)
     store = CurrentLinesStore(spark, f"{root}/current_lines")
-    current = merge_feed(store, tables["bill_lines"], prefix=f"load-{as_of.isoformat()}-")
-    views = curated_views({**tables, "bill_lines": current}, as_of, lines_are_current=True)
+    store.merge(tables["bill_lines"], f"load-{as_of.isoformat()}")  # one batch, however many years it covers
+    views = curated_views({**tables, "bill_lines": store.read()}, as_of, lines_are_current=True)
     full_refresh(spark, views, f"{root}/views", run_id)
     measures = dashboard_measures(spark, f"{root}/views", tables["lookups"], tables["staff"], tables["beds"], tables["receipts"], as_of)
     measure_counts = refresh_measures(spark, measures, f"{root}/measures", as_of, run_id)

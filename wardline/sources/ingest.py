@@ -68,7 +68,7 @@ def ingest_extract(
             if part in table.version.folders:
                 raise FileExistsError(f"{name} already holds the {part} load; refusing to overwrite it")
             rows = conform(read_table(spark, source_dir, name).dropDuplicates(), name)
-            table.replace_partitions(rows.withColumn("load_date", F.lit(load_date)), {part}, run_id)
+            table.replace_partitions(rows.withColumn("load_date", F.lit(load_date)), {part}, run_id, arranged=True)
         if name in REQUIRED_COLUMNS:
             found = findings_table(spark, target_root, name)
             if run_id not in found.runs():

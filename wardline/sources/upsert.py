@@ -52,8 +52,9 @@ class CurrentLinesStore:
             combined = self.table.read(parts=touched).unionByName(incoming)
         else:
             combined = incoming
-        merged = latest_versions(combined, "id", "updated_at")
-        self.table.replace_partitions(merged, touched, batch_id)
+        # In order of id, one exchange brings the versions of a line together and the lines of a range.
+        merged = latest_versions(combined.repartitionByRange("id"), "id", "updated_at")
+        self.table.replace_partitions(merged, touched, batch_id, arranged=True)
         return True
 
     def before(self, batch_id: str) -> DataFrame:
