@@ -36,3 +36,15 @@ def test_rerun_and_repeat_are_harmless(spark, small_dir, scratch):
     assert not store.merge(batches[0][1], batches[0][0])  # same batch id: skipped
     store.merge(feed, "replayed-feed")  # the same rows under a new id change nothing
     assert rows(store.read()) == first == rows(current_bill_lines(feed))
+
+
+def test_a_small_batch_leaves_other_stored_lines_in_place(spark, small_dir, scratch, monkeypatch):
+    feed = load_tables(spark, small_dir).bill_lines
+    store = CurrentLinesStore(spark, scratch, bucket_width=2_000)
+    late = feed.where("id % 50 = 0")
+    store.merge(feed.where("id % 50 != 0 or year(updated_at) < 2024"), "earlier")
+    written, replace = [], store.table.replace_partitions
+    monkeypatch.setattr(store.table, "replace_partitions", lambda df, *a, **k: written.append(df) or replace(df, *a, **k))
+    store.merge(late, "late")
+    assert "Join LeftAnti" in written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(store.read()) == rows(current_bill_lines(feed))

@@ -25,6 +25,7 @@ from wardline.operators.current import latest_versions
 from wardline.sources.snapshots import SnapshotTable
 
 DEFAULT_BUCKET_WIDTH = 1_000_000
+SMALL_BATCH = 1_000_000  # rows whose ids every task can hold
 
 
 class CurrentLinesStore:
@@ -46,15 +47,20 @@ class CurrentLinesStore:
         if batch_id in self.applied_batches():
             return False
         incoming = self._with_range(batch)
-        # The set of touched id ranges is one small row per range.
-        touched = {str(r.id_range) for r in incoming.select("id_range").distinct().collect()}
+        # The touched id ranges are one small row per range.
+        arrived = {str(r.id_range): r["count"] for r in incoming.groupBy("id_range").count().collect()}
+        touched, others = set(arrived), None
         if self.table.exists():
-            combined = self.table.read(parts=touched).unionByName(incoming)
-        else:
-            combined = incoming
+            stored = self.table.read(parts=touched)
+            if sum(arrived.values()) <= SMALL_BATCH:
+                # Stored lines without a new version stay where they lie: only the others are exchanged.
+                ids = F.broadcast(incoming.select(F.col("id").alias("arrived_id")).distinct())
+                arrives = F.col("id").eqNullSafe(F.col("arrived_id"))
+                stored, others = stored.join(ids, arrives, "left_semi"), stored.join(ids, arrives, "left_anti")
+            incoming = stored.unionByName(incoming)
         # In order of id, one exchange brings the versions of a line together and the lines of a range.
-        merged = latest_versions(combined.repartitionByRange("id"), "id", "updated_at")
-        self.table.replace_partitions(merged, touched, batch_id, arranged=True)
+        merged = latest_versions(incoming.repartitionByRange("id"), "id", "updated_at")
+        self.table.replace_partitions(merged if others is None else merged.unionByName(others), touched, batch_id, arranged=True)
         return True
 
     def before(self, batch_id: str) -> DataFrame:
