@@ -13,7 +13,7 @@ from wardline.plans import allocations, revenue_cube, views
 from wardline.sources import staff_history
 from wardline.sources.refresh import curated_views
 from wardline.sources.tables import load_tables
-from wardline.synth.database import build_database
+from wardline.synth.database import HospitalMaker, Profile, build_database
 
 STATEMENTS = {
     "revenue_slicer_cube": revenue_cube.REVENUE_SLICER_CUBE_SQL,
@@ -113,3 +113,8 @@ def test_made_database_is_linked_and_alike(spark, small_dir, scratch):
     build_database(spark, given.all(), f"{scratch}/b", 3)
     again = load_tables(spark, f"{scratch}/b")
     assert all(made.table(row.table_name).exceptAll(again.table(row.table_name)).isEmpty() for row in checks)
+
+
+def test_made_tables_are_dealt_into_short_tasks(spark):
+    maker = HospitalMaker(spark, {}, {"bill_lines": Profile(200_000_000, 200_000_000, ((1, 200_000_000),))}, 3)
+    assert 600_000_000 / maker._ids("bill_lines").rdd.getNumPartitions() <= 500_000

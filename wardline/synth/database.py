@@ -28,7 +28,8 @@ SHARED_CODES = {
     "patients": "gender_id", "visits": "status", "admissions": "status", "statements": "status", "bill_lines": "status",
     "receipts": "status", "appointments": "status",
 }
-ROWS_PER_TASK = 5_000_000
+# A task makes its rows in well under a minute, so that no core idles long while the last tasks end.
+ROWS_PER_TASK = 500_000
 
 # Made-up names.
 GIVEN_NAMES = ("Amal", "Bruno", "Clara", "Dalia", "Emil", "Farah", "Goran", "Hana", "Ivo", "Jana", "Karim", "Lena", "Maya", "Nadim", "Olga", "Petra")
